@@ -1,0 +1,22 @@
+"""Join helpers that keep broadcasts behind a measured size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (in rows) that is shipped whole to every task.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``small`` for broadcast only after counting it.
+
+    A dimension under ``max_rows`` is broadcast, which also sidesteps key skew
+    on the large side.  A larger one is left to the planner: a shuffled join,
+    with AQE splitting skewed partitions and still switching to a broadcast if
+    the runtime size allows.
+    """
+    if small.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(small)
+    return small
