@@ -15,7 +15,7 @@ from vitrina.functions.text import discount_from_text, first_number, metro_from_
 from vitrina.operators import catalog as cat
 from vitrina.plans.sql import PLATFORM_CASE, SCANNED_IN, confidence_case, segment_case
 from vitrina.session import job_dir, shared_dir
-from vitrina.sources.sinks import write_report, write_snapshot
+from vitrina.sources.sinks import read_snapshot, write_report, write_snapshot
 from vitrina.sources.training_store import read_training_set, write_training_set
 from vitrina.tables import read_table
 
@@ -90,7 +90,7 @@ def run_classification(spark: SparkSession, listings: DataFrame, out_dir: str,
     if classified.isEmpty():
         return None
     snapshot = write_snapshot(classified, out_dir, "classified", run_ts)
-    written = spark_.read.schema(CLASSIFIED_SCHEMA).json(snapshot)
+    written = read_snapshot(spark_, snapshot, CLASSIFIED_SCHEMA)
     report = f"{snapshot}_report"
     write_report({"segments": cat.segment_distribution(written)}, report, single_file={"segments"})
     distribution = (spark_.read.schema(DISTRIBUTION_SCHEMA).option("header", "true")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from vitrina.operators import reshape
 from vitrina.operators import salaries as sal
 from vitrina.session import job_dir, shared_dir
-from vitrina.sources.sinks import write_snapshot
+from vitrina.sources.sinks import SNAPSHOT_OPTIONS, read_snapshot, write_snapshot
 from vitrina.sources.vacancies import read_store_snapshot, snapshot_rows, store_snapshot
 from vitrina.tables import read_table
 
@@ -107,10 +107,10 @@ def salary_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     bands = sal.salary_bands(read_table(spark, tables_dir, "vacancies"))
     out = job_dir(spark, "salary_bands")
     (bands.repartition("snapshot").sortWithinPartitions("snapshot", "band_low")
-     .write.option("ignoreNullFields", "false").partitionBy("snapshot").json(out))
+     .write.options(**SNAPSHOT_OPTIONS).partitionBy("snapshot").json(out))
     schema = ("band_low bigint, range string, count bigint, "
               "members array<struct<id:string,name:string>>, snapshot string")
-    back = spark.read.schema(schema).json(out)
+    back = read_snapshot(spark, out, schema)
     return back.select("snapshot", "band_low", "range", "count", "members")
 
 
@@ -186,7 +186,7 @@ def collect_vacancy_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     schema = ("response_id bigint, area_id string, page int, item_pos int, id string, name string, "
               "salary_from bigint, salary_to bigint, currency string, item_area_id string, "
               "employer_id string, published_at timestamp_ntz")
-    return spark.read.schema(schema).json(path)
+    return read_snapshot(spark, path, schema)
 
 
 LOAD_VACANCY_SNAPSHOT_SQL = """

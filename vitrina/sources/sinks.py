@@ -16,12 +16,25 @@ from pyspark.sql.types import ArrayType, MapType, StructType
 
 from vitrina.session import run_stamp
 
+# Writer and reader options of JSON snapshots: NULL fields kept, timestamps
+# at full microsecond precision.
+SNAPSHOT_OPTIONS = {
+    "ignoreNullFields": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
+
+def read_snapshot(spark, path: str, schema: str) -> DataFrame:
+    """Read a snapshot written by :func:`write_snapshot` with an explicit schema."""
+    return spark.read.options(**SNAPSHOT_OPTIONS).schema(schema).json(path)
+
 
 def write_snapshot(df: DataFrame, root: str, name: str, run_ts: datetime | None = None,
                    partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new timestamped JSON snapshot under ``root``; return its path."""
     path = f"{root.rstrip('/')}/{name}_{run_stamp(run_ts)}"
-    writer = df.write.mode("errorifexists").option("ignoreNullFields", "false")
+    writer = df.write.mode("errorifexists").options(**SNAPSHOT_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.json(path)
