@@ -65,3 +65,28 @@ def run_stamp(run_ts: datetime | None = None) -> str:
 def job_dir(spark: SparkSession, job: str, run_ts: datetime | None = None) -> str:
     """A new output folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/vitrina/{job}/{run_stamp(run_ts)}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the ``vitrina`` package importable by Python workers.
+
+    Jobs that run Python on executors pickle functions by module reference.
+    When the package is not installed on the cluster, a zip of it is added
+    to the session once with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_vitrina_shipped", False):
+        return
+    import os
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="vitrina-pkg-"), "vitrina.zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for folder, _, names in os.walk(pkg_dir):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(target)
+    sc._vitrina_shipped = True

@@ -25,7 +25,7 @@ SNAPSHOT_OPTIONS = {
 }
 
 
-def read_snapshot(spark, path: str, schema: str) -> DataFrame:
+def read_snapshot(spark, path: str, schema: str | StructType) -> DataFrame:
     """Read a snapshot written by :func:`write_snapshot` with an explicit schema."""
     return spark.read.options(**SNAPSHOT_OPTIONS).schema(schema).json(path)
 
