@@ -13,6 +13,7 @@ CASES = [
     (catalog.rule_segments, catalog.RULE_SEGMENTS_SQL),
     (catalog.classify_catalog, catalog.CLASSIFY_CATALOG_SQL),
     (catalog.auto_label_listings, catalog.AUTO_LABEL_LISTINGS_SQL),
+    (catalog.save_training_set, catalog.SAVE_TRAINING_SET_SQL),
     (catalog.normalize_discounts, catalog.NORMALIZE_DISCOUNTS_SQL),
     (catalog.rating_count_values, catalog.RATING_COUNT_VALUES_SQL),
     (catalog.derive_metro, catalog.DERIVE_METRO_SQL),
@@ -52,3 +53,16 @@ def test_segment_distribution_is_ordered_and_matches(spark, sf001):
     counts = [r["count"] for r in df.collect()]
     assert counts == sorted(counts, reverse=True)
     assert_matches_sql(df, catalog.SEGMENT_DISTRIBUTION_SQL, sf001)
+
+
+def test_training_store_round_trip_and_missing_store(spark, scratch):
+    from vitrina.sources.training_store import read_training_set, write_training_set
+    # Made-up labelled rows with the awkward values the store must keep.
+    rows = spark.createDataFrame(
+        [(" ПК  Премиум\n", 0, "ozon", " Премиум"), (None, None, None, None), ("", 5, "", "")],
+        "name string, price long, platform string, segment string")
+    assert read_training_set(spark, f"{scratch}/none").count() == 0
+    write_training_set(rows, f"{scratch}/store")
+    write_training_set(rows, f"{scratch}/store")
+    back = read_training_set(spark, f"{scratch}/store")
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, rows.collect()), key=repr)

@@ -143,6 +143,16 @@ def auto_label_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_training_set(spark, store)
 
 
+SAVE_TRAINING_SET_SQL = "SELECT name, price, platform, segment FROM labeled_listings"
+
+
+def save_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the training-set store with the labelled rows and return them as read back."""
+    store = training_store_path(spark)
+    write_training_set(read_table(spark, tables_dir, "labeled_listings"), store)
+    return read_training_set(spark, store)
+
+
 # ------------------------------------------------------------ field views
 
 NORMALIZE_DISCOUNTS_SQL = f"""
