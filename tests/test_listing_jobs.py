@@ -66,3 +66,13 @@ def test_training_store_round_trip_and_missing_store(spark, scratch):
     write_training_set(rows, f"{scratch}/store")
     back = read_training_set(spark, f"{scratch}/store")
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, rows.collect()), key=repr)
+
+
+def test_union_and_report_headers(spark):
+    from vitrina.operators.catalog import report_sheet, union_listings
+    a = spark.createDataFrame([("x", 1, "m")], "name string, price long, location string")
+    w = spark.createDataFrame([("y", 2, "zzz")], "name string, price_sell long, platform string")
+    got = union_listings({"avito": a, "wildberries": w})
+    assert sorted(map(tuple, got.select("name", "price", "price_sell", "location", "platform").collect()),
+                  key=repr) == [("x", 1, None, "m", "avito"), ("y", None, 2, None, "wildberries")]
+    assert report_sheet(a, "citilink").columns == ["Название", "Цена", "location"]

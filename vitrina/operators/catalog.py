@@ -116,3 +116,33 @@ def auto_label(classified: DataFrame, min_confidence: float = 0.7) -> DataFrame:
         "platform",
         F.col("predicted_segment").alias("segment"),
     )
+
+
+# Column headers of the report sheets of the sites whose reports use them.
+REPORT_HEADERS = {
+    "ozon": {"name": "Название", "price": "Цена", "discount": "Скидка", "price_discount": "Цена со скидкой",
+             "quantity": "Наличие", "img_ref": "Ссылка на изображение", "rating": "Рейтинг"},
+    "citilink": {"name": "Название", "price": "Цена", "img": "Изображение", "rating": "Рейтинг"},
+}
+
+
+def report_sheet(listings: DataFrame, site: str) -> DataFrame:
+    """A site's listings with its report headers (unchanged for sites without any)."""
+    headers = {k: v for k, v in REPORT_HEADERS.get(site, {}).items() if k in listings.columns}
+    return listings.withColumnsRenamed(headers) if headers else listings
+
+
+def union_listings(frames: dict[str, DataFrame]) -> DataFrame:
+    """UNION ALL of per-platform listing tables with differing schemas.
+
+    Columns are matched by name, a platform's missing columns are NULL, and
+    ``platform`` is set from the key, replacing any value in the rows.  No
+    de-duplication.
+    """
+    tagged = [df.withColumn("platform", F.lit(platform)) for platform, df in frames.items()]
+    if not tagged:
+        raise ValueError("no listing tables to union")
+    out = tagged[0]
+    for more in tagged[1:]:
+        out = out.unionByName(more, allowMissingColumns=True)
+    return out

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrina.operators import catalog as cat
 from vitrina.operators import extract as ex
 from vitrina.operators import stats
 from vitrina.session import job_dir
@@ -85,10 +86,11 @@ def extract_site(spark: SparkSession, tables_dir: str, site: str) -> DataFrame:
     path = write_snapshot(kept, out, f"{site}_listings")
     written = read_snapshot(spark, path, kept.schema)
     price = _PRICE_COLUMN.get(site, "price")
-    summary = {"price_summary": stats.price_summary(written, price)}
+    summary = {"listings": cat.report_sheet(written, site),
+               "price_summary": stats.price_summary(written, price)}
     if "rating" in written.columns:
         summary["rating_summary"] = stats.rating_summary(written)
-    write_report(summary, f"{path}_report", single_file=set(summary))
+    write_report(summary, f"{path}_report", single_file=set(summary) - {"listings"})
     return written
 
 
