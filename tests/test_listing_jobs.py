@@ -20,6 +20,8 @@ CASES = [
     (catalog.segment_price_summary, catalog.SEGMENT_PRICE_SUMMARY_SQL),
     (catalog.segment_share_by_snapshot, catalog.SEGMENT_SHARE_BY_SNAPSHOT_SQL),
     (catalog.snapshot_trend, catalog.SNAPSHOT_TREND_SQL),
+    (catalog.item_price_history, catalog.ITEM_PRICE_HISTORY_SQL),
+    (salaries.salary_by_currency, salaries.SALARY_BY_CURRENCY_SQL),
     (reports.price_summary, reports.PRICE_SUMMARY_SQL),
     (reports.avito_price_histogram, reports.AVITO_PRICE_HISTOGRAM_SQL),
     (reports.dns_price_histogram, reports.DNS_PRICE_HISTOGRAM_SQL),

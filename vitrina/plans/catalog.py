@@ -300,3 +300,39 @@ def snapshot_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(pos).alias("_n"))
     return agg.select("platform", "day", "listings", "distinct_items",
                       floor_div(F.col("_sum"), F.col("_n")).alias("mean_price"))
+
+
+ITEM_PRICE_HISTORY_SQL = f"""
+WITH t AS (SELECT *, {PLATFORM_CASE} AS platform FROM listings),
+u AS (SELECT platform, item_id, CAST(scraped_at AS DATE) AS day, scraped_at,
+             CASE WHEN platform = 'wildberries' THEN price_sell ELSE price END AS p FROM t
+      WHERE item_id IS NOT NULL)
+SELECT platform, item_id, count(*) AS listings, count(DISTINCT day) AS scrape_days,
+       min(day) AS first_day, max(day) AS last_day,
+       min(p) FILTER (WHERE p > 0) AS min_price, max(p) FILTER (WHERE p > 0) AS max_price,
+       arg_max(p, (scraped_at, p)) FILTER (WHERE p > 0) AS latest_price
+FROM u GROUP BY platform, item_id
+"""
+
+
+def item_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per platform and item: how often and when it was scraped, and its positive-price range.
+
+    ``latest_price`` is the positive listing price of the latest scrape (the
+    higher price on a tie).  Every aggregate here combines map-side, so the
+    promoted item that makes up a large share of all rows is pre-aggregated
+    in each task before the shuffle; the distinct day count is planned as a
+    two-phase aggregate on (item, day).
+    """
+    rows = cat.with_platform(read_table(spark, tables_dir, "listings")).where(F.col("item_id").isNotNull())
+    p = listing_price("platform")
+    pos = F.when(p > 0, p)
+    day = F.to_date("scraped_at")
+    return rows.groupBy("platform", "item_id").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.countDistinct(day).alias("scrape_days"),
+        F.min(day).alias("first_day"),
+        F.max(day).alias("last_day"),
+        F.min(pos).alias("min_price"),
+        F.max(pos).alias("max_price"),
+        F.max_by(pos, F.when(p > 0, F.struct(F.col("scraped_at"), p))).alias("latest_price"))

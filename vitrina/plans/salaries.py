@@ -229,3 +229,17 @@ def store_vacancy_snapshot(spark: SparkSession, tables_dir: str, snapshot: str |
                                          "salary struct<`from`:bigint,`to`:bigint,currency:string,gross:boolean>")
     store_snapshot(vacancies, store, snapshot)
     return read_store_snapshot(spark, store, snapshot)
+
+
+SALARY_BY_CURRENCY_SQL = f"""
+SELECT snapshot, salary.currency AS currency, count({_VALUE_SQL}) AS values_counted,
+       avg({_VALUE_SQL}) AS average_salary
+FROM vacancies WHERE salary IS NOT NULL GROUP BY snapshot, salary.currency
+"""
+
+
+def salary_by_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average salary per snapshot and currency, so different currencies are not mixed."""
+    vacancies = read_table(spark, tables_dir, "vacancies").where(F.col("salary").isNotNull())
+    return sal.average_salary(vacancies.withColumn("currency", F.col("salary.currency")),
+                              by=["snapshot", "currency"])
