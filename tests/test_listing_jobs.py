@@ -78,3 +78,43 @@ def test_union_and_report_headers(spark):
     assert sorted(map(tuple, got.select("name", "price", "price_sell", "location", "platform").collect()),
                   key=repr) == [("x", 1, None, "m", "avito"), ("y", None, 2, None, "wildberries")]
     assert report_sheet(a, "citilink").columns == ["Название", "Цена", "location"]
+
+
+VACANCY_SCHEMA = ("id string, name string, salary struct<`from`:bigint,`to`:bigint,currency:string,"
+                  "gross:boolean>, snapshot string")
+
+
+def _vacancies(spark, rows):
+    return spark.createDataFrame([(i, f"v{i}", None if f is None and t is None and i == "6" else
+                                   (f, t, "RUR", True), s) for i, f, t, s in rows], VACANCY_SCHEMA)
+
+
+def test_salary_bands_on_the_documented_case(spark):
+    from vitrina.operators import salaries as sal
+    df = _vacancies(spark, [("1", 25000, 55000, "a"), ("2", 30000, None, "a"), ("3", None, 60000, "a"),
+                            ("4", 21000, 29000, "a"), ("5", 15000, None, "a"), ("6", None, None, "a"),
+                            ("7", 15000, 19000, "low"), ("8", None, None, "nulls")])
+    bands = {r["snapshot"]: [] for r in sal.max_salary(df).collect()}
+    for r in sal.salary_bands(df).orderBy("band_low").collect():
+        bands[r["snapshot"]].append((r["range"], r["count"], sorted(m["id"] for m in r["members"])))
+    assert bands["a"] == [("20000 - 30000", 2, ["1", "4"]), ("30000 - 40000", 1, ["2"]),
+                          ("40000 - 50000", 0, []), ("50000 - 60000", 1, ["1"]), ("60000 - 70000", 1, ["3"])]
+    assert bands["low"] == [] and bands["nulls"] == []
+    avg = {r["snapshot"]: r["average_salary"] for r in sal.average_salary(df).collect()}
+    top = {r["snapshot"]: r["max_salary"] for r in sal.max_salary(df).collect()}
+    assert (avg["a"], top["a"], top["nulls"]) == (34000.0, 60000, None)
+    empty = sal.max_salary(df.limit(0), by=()).first()
+    assert (empty["rows"], empty["max_salary"]) == (0, 100000)
+
+
+def test_salary_bands_across_a_wide_gap(spark):
+    from vitrina.operators import salaries as sal
+    rows = [("1", 20000, 95_000_000, "s"), ("2", 41_000_000, 41_005_000, "s"), ("3", 40_990_000, None, "s")]
+    df = _vacancies(spark, rows)
+    got = {r["band_low"]: r["count"] for r in sal.salary_band_counts(df).collect()}
+    assert len(got) == (95_000_000 - 20000) // 10000 + 1
+    want = {}
+    for _, f, t, _ in rows:
+        for band in {(b - 20000) // 10000 * 10000 + 20000 for b in (f, t) if b is not None}:
+            want[band] = want.get(band, 0) + 1
+    assert {k: v for k, v in got.items() if v} == want

@@ -13,6 +13,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from vitrina.operators.joins import bounded_broadcast
 
@@ -84,23 +85,41 @@ def band_memberships(vacancies: DataFrame, start: int = BAND_START, width: int =
     return vacancies.select(*by, *keep, F.explode(bands).alias("band_low"))
 
 
-def band_spine(vacancies: DataFrame, start: int = BAND_START, width: int = BAND_WIDTH,
-               by: Iterable[str] = ("snapshot",)) -> DataFrame:
-    """Every band ``[low, low + width)`` with ``start <= low <= max bound`` per group.
+def fill_band_gaps(bands: DataFrame, values: dict[str, Column], start: int = BAND_START,
+                   width: int = BAND_WIDTH, by: Iterable[str] = ("snapshot",)) -> DataFrame:
+    """Add the empty bands below each group's highest populated band.
 
-    Generated in two explodes (chunks, then bands within a chunk) so a huge
-    maximum produces many modest rows rather than one enormous array.
+    ``bands`` has one row per populated band (``by``, ``band_low`` and the
+    columns named in ``values``); ``values`` gives each column's value for an
+    empty band.  A window over the small per-group band list finds, for each
+    populated band, the gap below it; the row then emits the gap's empty
+    bands and itself.  Gaps are emitted in chunks of bounded size, so one
+    absurd salary cannot build a giant array, and no second pass over the
+    vacancies or join is needed.  The highest populated band of a group is
+    the band of its largest bound, so the result covers every band from
+    ``start`` up to that bound.
     """
     by = list(by)
-    tops = vacancies.groupBy(*by).agg(F.max(salary_top()).alias("_m")).where(F.col("_m") >= start)
-    last = F.floor((F.col("_m") - F.lit(start)) / F.lit(width)).cast("bigint")
-    chunks = tops.select(*by, last.alias("_last"),
-                         F.explode(F.sequence(F.lit(0).cast("bigint"),
-                                              F.floor(last / _SPINE_CHUNK).cast("bigint"))).alias("_chunk"))
-    lo = F.col("_chunk") * _SPINE_CHUNK
-    hi = F.least(lo + (_SPINE_CHUNK - 1), F.col("_last"))
-    idx = chunks.select(*by, F.explode(F.sequence(lo, hi)).alias("_i"))
-    return idx.select(*by, (F.col("_i") * width + start).cast("bigint").alias("band_low"))
+    w = Window.partitionBy(*by).orderBy("band_low")
+    prev = F.coalesce(F.lag("band_low").over(w), F.lit(start - width).cast("bigint"))
+    gaps = bands.select("*", ((F.col("band_low") - prev) / width - 1).cast("bigint").alias("_n"),
+                        (prev + width).alias("_from"))
+    last_chunk = F.floor(F.col("_n") / _SPINE_CHUNK).cast("bigint")
+    chunks = gaps.select("*", last_chunk.alias("_k"),
+                         F.explode(F.sequence(F.lit(0).cast("bigint"), last_chunk)).alias("_c"))
+    lo = F.col("_c") * _SPINE_CHUNK
+    hi = F.least(lo + _SPINE_CHUNK, F.col("_n")) - 1
+    names = list(values)
+    empty_idx = F.when(hi >= lo, F.sequence(lo, hi)).otherwise(F.array().cast("array<bigint>"))
+    empties = F.transform(empty_idx, lambda i: F.struct(
+        (F.col("_from") + i * width).cast("bigint").alias("band_low"),
+        *[values[n].alias(n) for n in names]))
+    itself = F.struct(F.col("band_low"), *[F.col(n) for n in names])
+    # The band itself goes out with the last chunk of its gap.
+    n_empty = F.greatest(hi - lo + 1, F.lit(0))
+    rows = F.filter(F.concat(empties, F.array(itself)),
+                    lambda x, i: (i < n_empty) | (F.col("_c") == F.col("_k")))
+    return chunks.select(*by, F.explode(rows).alias("_b")).select(*by, "_b.*")
 
 
 def _band_range(width: int) -> Column:
@@ -114,10 +133,8 @@ def salary_band_counts(vacancies: DataFrame, start: int = BAND_START, width: int
     by = list(by)
     counts = (band_memberships(vacancies, start, width, by, keep=())
               .groupBy(*by, "band_low").agg(F.count(F.lit(1)).alias("count")))
-    spine = band_spine(vacancies, start, width, by)
-    joined = spine.join(counts, [*by, "band_low"], "left")
-    return joined.select(*by, "band_low", _band_range(width).alias("range"),
-                         F.coalesce(F.col("count"), F.lit(0).cast("bigint")).alias("count"))
+    full = fill_band_gaps(counts, {"count": F.lit(0).cast("bigint")}, start, width, by)
+    return full.select(*by, "band_low", _band_range(width).alias("range"), "count")
 
 
 def salary_bands(vacancies: DataFrame, start: int = BAND_START, width: int = BAND_WIDTH,
@@ -132,12 +149,9 @@ def salary_bands(vacancies: DataFrame, start: int = BAND_START, width: int = BAN
                .groupBy(*by, "band_low")
                .agg(F.count(F.lit(1)).alias("count"),
                     F.collect_list(F.struct("id", "name")).alias("members")))
-    spine = band_spine(vacancies, start, width, by)
-    joined = spine.join(members, [*by, "band_low"], "left")
     empty = F.array().cast("array<struct<id:string,name:string>>")
-    return joined.select(*by, "band_low", _band_range(width).alias("range"),
-                         F.coalesce(F.col("count"), F.lit(0).cast("bigint")).alias("count"),
-                         F.coalesce(F.col("members"), empty).alias("members"))
+    full = fill_band_gaps(members, {"count": F.lit(0).cast("bigint"), "members": empty}, start, width, by)
+    return full.select(*by, "band_low", _band_range(width).alias("range"), "count", "members")
 
 
 def salary_by_area_group(vacancies: DataFrame, area_groups: DataFrame,

@@ -310,7 +310,7 @@ u AS (SELECT platform, item_id, CAST(scraped_at AS DATE) AS day, scraped_at,
 SELECT platform, item_id, count(*) AS listings, count(DISTINCT day) AS scrape_days,
        min(day) AS first_day, max(day) AS last_day,
        min(p) FILTER (WHERE p > 0) AS min_price, max(p) FILTER (WHERE p > 0) AS max_price,
-       arg_max(p, (scraped_at, p)) FILTER (WHERE p > 0) AS latest_price
+       arg_max(p, scraped_at) FILTER (WHERE p > 0) AS latest_price
 FROM u GROUP BY platform, item_id
 """
 
@@ -318,8 +318,9 @@ FROM u GROUP BY platform, item_id
 def item_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per platform and item: how often and when it was scraped, and its positive-price range.
 
-    ``latest_price`` is the positive listing price of the latest scrape (the
-    higher price on a tie).  Every aggregate here combines map-side, so the
+    ``latest_price`` is the positive listing price of the latest scrape.
+    Every aggregate here is a fixed-width hash aggregate that combines
+    map-side, so the
     promoted item that makes up a large share of all rows is pre-aggregated
     in each task before the shuffle; the distinct day count is planned as a
     two-phase aggregate on (item, day).
@@ -335,4 +336,4 @@ def item_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max(day).alias("last_day"),
         F.min(pos).alias("min_price"),
         F.max(pos).alias("max_price"),
-        F.max_by(pos, F.when(p > 0, F.struct(F.col("scraped_at"), p))).alias("latest_price"))
+        F.max_by(pos, F.when(p > 0, F.unix_micros(F.col("scraped_at").cast("timestamp")))).alias("latest_price"))
