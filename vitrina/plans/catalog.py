@@ -83,7 +83,7 @@ def run_classification(spark: SparkSession, listings: DataFrame, out_dir: str,
 
     Returns the classified rows and the segment distribution as read back
     from what was written, or None (writing nothing) when no rows are found.
-    Reading the written snapshot back cuts the lineage to the source scan.
+    Returning the written snapshot cuts the lineage to the source scan.
     """
     spark_ = listings.sparkSession
     classified = cat.classify_by_rules(listings)
@@ -92,7 +92,9 @@ def run_classification(spark: SparkSession, listings: DataFrame, out_dir: str,
     snapshot = write_snapshot(classified, out_dir, "classified", run_ts)
     written = read_snapshot(spark_, snapshot, CLASSIFIED_SCHEMA)
     report = f"{snapshot}_report"
-    write_report({"segments": cat.segment_distribution(written)}, report, single_file={"segments"})
+    # The report re-reads only folder, name and price from the columnar
+    # source, which is cheaper than parsing the JSON snapshot again.
+    write_report({"segments": cat.segment_distribution(classified)}, report, single_file={"segments"})
     distribution = (spark_.read.schema(DISTRIBUTION_SCHEMA).option("header", "true")
                     .csv(f"{report}/segments")
                     .orderBy(F.col("count").desc(), F.col("segment")))

@@ -22,9 +22,15 @@ from vitrina.operators.salaries import salary_value
 TIMEOUT_SECONDS = 3600
 
 
+# Files per micro-batch.  One keeps batches in strict arrival order; a
+# landing folder that receives many small files can raise it.
+FILES_PER_TRIGGER = 1
+
+
 def file_stream(spark: SparkSession, source_dir: str, pattern: str,
-                max_files_per_trigger: int = 1) -> DataFrame:
+                max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files of ``source_dir`` whose names match ``pattern``, oldest first."""
+    max_files_per_trigger = max_files_per_trigger or FILES_PER_TRIGGER
     schema = spark.read.option("pathGlobFilter", pattern).parquet(source_dir).schema
     return (spark.readStream.schema(schema)
             .option("pathGlobFilter", pattern)
