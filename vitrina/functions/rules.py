@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUDGET, MID, PREMIUM, LUXURY = "Бюджетный", "Средний", "Премиум", "Люкс"
@@ -104,6 +104,32 @@ class SegmentRules:
                       .otherwise(F.lit(THRESHOLD_CONFIDENCE)))
         return F.struct(segment.alias("segment"), confidence.alias("confidence"))
 
+    def annotate(self, df: DataFrame, price: Column, platform: Column, name: Column,
+                 segment: str = "segment", confidence: str = "confidence") -> DataFrame:
+        """Add ``segment`` and ``confidence`` columns decided by the rules.
+
+        Same decision as :meth:`classify`, staged in two projections: the
+        lower-cased name and its keyword segment are computed once per row
+        and then shared by both outputs.  (Spark does not share a common
+        subexpression that appears only inside CASE branches, so the
+        single-expression form evaluates the keyword test twice.)
+        """
+        staged = df.select("*", F.coalesce(price, F.lit(0)).alias("_rule_p"),
+                           F.coalesce(name, F.lit("")).alias("_rule_n"),
+                           F.coalesce(platform, F.lit("")).alias("_rule_pl"))
+        staged = staged.select("*", self.keyword_segment(F.col("_rule_n")).alias("_rule_kw"))
+        p, n, kw = F.col("_rule_p"), F.col("_rule_n"), F.col("_rule_kw")
+        unpriced = (p == 0) & (n != "")
+        seg = (F.when(unpriced, F.coalesce(kw, F.lit(MID)))
+               .when(p < 0, F.lit(MID))
+               .otherwise(self.threshold_segment(p, F.col("_rule_pl"))))
+        conf = (F.when(unpriced, F.when(kw.isNotNull(), F.lit(KEYWORD_CONFIDENCE))
+                       .otherwise(F.lit(FALLBACK_CONFIDENCE)))
+                .when(p < 0, F.lit(FALLBACK_CONFIDENCE))
+                .otherwise(F.lit(THRESHOLD_CONFIDENCE)))
+        out = staged.select("*", seg.alias(segment), conf.alias(confidence))
+        return out.drop("_rule_p", "_rule_n", "_rule_pl", "_rule_kw")
+
     def as_dict(self) -> dict:
         return {"thresholds": {k: list(v) for k, v in self.thresholds.items()},
                 "keywords": [[s, list(w)] for s, w in self.keywords]}

@@ -56,16 +56,8 @@ def rule_segments(listings: DataFrame, rules: SegmentRules = DEFAULT_RULES) -> D
     tagged = with_platform(listings)
     price = F.coalesce(listing_price("platform"), F.lit(0).cast("bigint"))
     name = F.coalesce(F.col("name"), F.lit(""))
-    decided = tagged.select(
-        "file_name", "folder", "position", "platform",
-        name.alias("name"), price.alias("price"),
-        rules.classify(price, F.col("platform"), name).alias("_rule"),
-    )
-    return decided.select(
-        "file_name", "folder", "position", "platform", "name", "price",
-        F.col("_rule.segment").alias("segment"),
-        F.col("_rule.confidence").alias("confidence"),
-    )
+    rows = tagged.select("file_name", "folder", "position", "platform", name.alias("name"), price.alias("price"))
+    return rules.annotate(rows, F.col("price"), F.col("platform"), F.col("name"))
 
 
 def classify_by_rules(listings: DataFrame, rules: SegmentRules = DEFAULT_RULES,
@@ -76,16 +68,10 @@ def classify_by_rules(listings: DataFrame, rules: SegmentRules = DEFAULT_RULES,
     ``price_sell``) are decided as price 0.  Stored ``name`` and ``price`` are
     returned unchanged, NULLs included.
     """
-    rows = with_platform(scanned(listings, folders))
-    decided = rows.select(
-        "file_name", "folder", "position", "item_id", "name", "price", "platform",
-        rules.classify(F.col("price"), F.col("platform"), F.col("name")).alias("_rule"),
-    )
-    return decided.select(
-        "file_name", "folder", "position", "item_id", "name", "price", "platform",
-        F.col("_rule.segment").alias("predicted_segment"),
-        F.col("_rule.confidence").alias("confidence"),
-    )
+    rows = with_platform(scanned(listings, folders)).select(
+        "file_name", "folder", "position", "item_id", "name", "price", "platform")
+    return rules.annotate(rows, F.col("price"), F.col("platform"), F.col("name"),
+                          segment="predicted_segment")
 
 
 def segment_distribution(classified: DataFrame, segment_col: str = "predicted_segment",

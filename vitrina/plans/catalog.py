@@ -265,9 +265,9 @@ FROM g
 def segment_share_by_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Segment distribution of the scanned catalogue per platform and scrape day."""
     rows = cat.with_platform(cat.scanned(read_table(spark, tables_dir, "listings")))
-    rows = rows.select("platform", F.to_date("scraped_at").alias("day"),
-                       cat.DEFAULT_RULES.classify(F.col("price"), F.col("platform"), F.col("name"))
-                       .getField("segment").alias("predicted_segment"))
+    rows = cat.DEFAULT_RULES.annotate(
+        rows.select("platform", F.to_date("scraped_at").alias("day"), "price", "name"),
+        F.col("price"), F.col("platform"), F.col("name"), segment="predicted_segment")
     return cat.segment_distribution(rows, by=("platform", "day")).select(
         "platform", "day", "segment", "count", "percent")
 
