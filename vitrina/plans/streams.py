@@ -14,6 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrina import __version__
 from vitrina.plans.catalog import CLASSIFY_CATALOG_SQL
 from vitrina.session import shared_dir
 from vitrina.streaming import landing
@@ -26,8 +27,12 @@ LANDED_COLUMNS = ["file_name", "folder", "position", "item_id", "scraped_at", "p
 
 
 def stream_paths(spark: SparkSession, job: str, source_dir: str) -> tuple[str, str]:
-    """Output table and checkpoint folder of one streaming job over one source folder."""
-    key = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    """Output table and checkpoint folder of one streaming job over one source folder.
+
+    The key includes the library version: a checkpoint holds the query's
+    state layout, which a later version may change.
+    """
+    key = hashlib.sha1(f"{__version__}:{source_dir.rstrip('/')}".encode()).hexdigest()[:16]
     base = f"{shared_dir(spark)}/vitrina/streams/{job}/{key}"
     return f"{base}/table", f"{base}/checkpoint"
 
