@@ -76,7 +76,7 @@ def cards_of_page(html: str, spec: SiteSpec, max_cards: int | None = None) -> li
     return []
 
 
-def _cards_task(site_specs: dict, max_cards: int | None):
+def _cards_task(site_specs: dict, max_cards: dict, crop: dict):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = {"page_id": [], "site": [], "card_idx": [], "card_rule": [], "fields": [], "error": []}
@@ -86,7 +86,12 @@ def _cards_task(site_specs: dict, max_cards: int | None):
                 if spec is None or html is None:
                     continue
                 try:
-                    cards = cards_of_page(html, spec, max_cards)
+                    if site in crop:
+                        node = H.find(H.parse(html), H.Sel(cls=crop[site]))
+                        if node is None:
+                            continue
+                        html = H.inner_markup(html, node)
+                    cards = cards_of_page(html, spec, max_cards.get(site))
                 except Exception as exc:  # a malformed page must not fail the job
                     out["page_id"].append(page_id)
                     out["site"].append(site)
@@ -112,19 +117,43 @@ _ARROW_SCHEMA = pa.schema([
 ])
 
 
+# Extraction settings of the sites whose captures need them: ozon result
+# pages are cropped to their results container and read up to 100 cards.
+SITE_MAX_CARDS = {"ozon": 100}
+SITE_CROP = {"ozon": RESULT_CONTAINERS["ozon"]}
+
+
 def page_cards(pages: DataFrame, spec_site: dict[str, str] | None = None,
-               max_cards: int | None = None) -> DataFrame:
+               max_cards: dict[str, int] | int | None = None,
+               crop: dict[str, str] | None = None) -> DataFrame:
     """One row per product card of each page, with raw field candidates.
 
     ``pages`` has ``page_id, site, html``.  ``spec_site`` maps a page's site
-    to the spec used for it (default: each site's own spec).  A page that
-    cannot be parsed gives one row with ``error`` set and no card.
+    to the spec used for it (default: each site's own spec).  ``max_cards``
+    caps the cards read per page (for every site, or per site), before any
+    keep rule.  Sites in ``crop`` are first cut to the inner markup of their
+    first element with that class, in the same parse; pages without one give
+    nothing.  A page that cannot be parsed gives one row with ``error`` set.
     """
     ship_package(pages.sparkSession)
     mapping = spec_site or {s: s for s in SPECS}
     specs = {site: SPECS[name] for site, name in mapping.items()}
+    caps = max_cards if isinstance(max_cards, dict) else {site: max_cards for site in specs}
     rows = pages.where(F.col("site").isin(list(specs)) & F.col("html").isNotNull())
-    return rows.select("page_id", "site", "html").mapInArrow(_cards_task(specs, max_cards), CARDS_SCHEMA)
+    task = _cards_task(specs, caps, dict(crop or {}))
+    return rows.select("page_id", "site", "html").mapInArrow(task, CARDS_SCHEMA)
+
+
+def site_cards(pages: DataFrame, sites: list[str]) -> DataFrame:
+    """Cards of the given stores' pages with each store's extraction settings."""
+    return page_cards(pages, {s: s for s in sites},
+                      max_cards={s: c for s, c in SITE_MAX_CARDS.items() if s in sites},
+                      crop={s: c for s, c in SITE_CROP.items() if s in sites})
+
+
+def resolve_all(cards: DataFrame, sites: list[str]) -> dict[str, DataFrame]:
+    """Each store's resolved listings from a shared card table."""
+    return {site: RESOLVERS[site](cards.where(F.col("site") == site)) for site in sites}
 
 
 def _crop_task(containers: dict):

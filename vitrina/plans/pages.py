@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from vitrina.operators import catalog as cat
 from vitrina.operators import extract as ex
 from vitrina.operators import stats
-from vitrina.session import job_dir
+from vitrina.session import job_dir, shared_dir
 from vitrina.sources.sinks import read_snapshot, write_report, write_snapshot
 from vitrina.tables import read_table
 
@@ -60,15 +60,10 @@ def page_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def site_listings(pages: DataFrame, site: str) -> DataFrame:
     """Cards of one site's pages resolved into listings with a ``status``.
 
-    Ozon pages are first cropped to their results fragment and capped at
-    100 cards a page before the keep rule.
+    Ozon pages are cropped to their results fragment and capped at 100 cards
+    a page before the keep rule, within the same parse.
     """
-    rows = pages.where(F.col("site") == site)
-    if site == "ozon":
-        cards = ex.page_cards(ex.crop_pages(rows), {"ozon": "ozon"}, max_cards=100)
-    else:
-        cards = ex.page_cards(rows, {site: site})
-    return ex.RESOLVERS[site](cards)
+    return ex.RESOLVERS[site](ex.site_cards(pages.where(F.col("site") == site), [site]))
 
 
 _PRICE_COLUMN = {"wildberries": "price_sell"}
@@ -127,11 +122,16 @@ def extract_procurement_numbers(spark: SparkSession, tables_dir: str) -> DataFra
 def extraction_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cards found, kept, skipped and failed per page of the five stores, and in total.
 
-    Each site's pages are parsed once, by their own extraction branch.
+    The pages are scanned and parsed once for all stores; the card rows,
+    much smaller than the pages, are checkpointed to the shared folder and
+    then resolved per store.
     """
-    pages = read_table(spark, tables_dir, "catalog_pages").where(F.col("site").isin(list(ex.RESOLVERS)))
+    shared_dir(spark)
+    sites = list(ex.RESOLVERS)
+    pages = read_table(spark, tables_dir, "catalog_pages").where(F.col("site").isin(sites))
+    cards = ex.site_cards(pages, sites).checkpoint(eager=True)
     resolved = None
-    for site in ex.RESOLVERS:
-        part = site_listings(pages, site).select("page_id", "status")
+    for part in ex.resolve_all(cards, sites).values():
+        part = part.select("page_id", "status")
         resolved = part if resolved is None else resolved.unionByName(part)
     return ex.extraction_audit(pages.select("page_id", "site"), resolved)

@@ -11,6 +11,7 @@ every batch.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -127,19 +128,18 @@ def _common_listing(site: str, resolved: DataFrame) -> DataFrame:
 
 def _extract_batch(table_dir: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        parts = []
-        for site, resolve in ex.RESOLVERS.items():
-            rows = batch.where(F.col("site") == site)
-            if site == "ozon":
-                cards = ex.page_cards(ex.crop_pages(rows), {"ozon": "ozon"}, max_cards=100)
-            else:
-                cards = ex.page_cards(rows, {site: site})
-            parts.append(_common_listing(site, resolve(cards)))
-        out = parts[0]
-        for more in parts[1:]:
-            out = out.unionByName(more)
-        # One folder per micro-batch: a retried batch replaces its own folder.
-        out.write.mode("overwrite").parquet(f"{table_dir}/batch={epoch_id}")
+        sites = list(ex.RESOLVERS)
+        # Parse each page of the batch once; the card rows feed every store.
+        cards = ex.site_cards(batch, sites).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            out = None
+            for site, resolved in ex.resolve_all(cards, sites).items():
+                part = _common_listing(site, resolved)
+                out = part if out is None else out.unionByName(part)
+            # One folder per micro-batch: a retried batch replaces its own folder.
+            out.write.mode("overwrite").parquet(f"{table_dir}/batch={epoch_id}")
+        finally:
+            cards.unpersist()
     return write
 
 
