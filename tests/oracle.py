@@ -1,4 +1,4 @@
-"""Comparison of Spark results with reference SQL run on DuckDB over the
+"""Comparison of Spark results with result SQL run on DuckDB over the
 same parquet tables."""
 
 from __future__ import annotations

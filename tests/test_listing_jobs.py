@@ -1,4 +1,4 @@
-"""Listing, report and salary jobs against their reference SQL, on the
+"""Listing, report and salary jobs against their result SQL, on the
 regular tables and on the copy with nulls and repeated rows."""
 
 from __future__ import annotations

@@ -1,6 +1,6 @@
-"""Reference SQL fragments shared by the jobs' reference queries.
+"""SQL fragments shared by the jobs' result queries.
 
-The reference queries restate what each job returns in plain SQL over the
+The result queries restate what each job returns in plain SQL over the
 input tables registered as views under their names.  They run on a
 single-node SQL engine in the test suite and are compared with the Spark
 results.
