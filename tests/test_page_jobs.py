@@ -167,3 +167,27 @@ def test_audit_totals_add_up(spark, sf001):
     stores = read_table(spark, sf001, "catalog_pages").where(
         F.col("site").isin(list(ex.RESOLVERS))).count()
     assert len(pages) == stores
+
+
+def test_crop_keeps_only_pages_with_a_results_container(spark, sf001):
+    pages = read_table(spark, sf001, "catalog_pages")
+    want = {r["page_id"] for r in pages.where(F.col("site").isin("ozon", "yandex")).collect()
+            if r["html"] and re.search(r'class="[^"]*\b(search_a5b|SearchPage-Products)\b', r["html"])}
+    got = page_jobs.crop_result_fragments(spark, sf001).collect()
+    assert {r["page_id"] for r in got} == want
+    assert all("<html" not in r["html"] for r in got)
+
+
+def test_open_output_jobs_produce_their_tables(spark, sf001):
+    from vitrina.plans import files as file_jobs
+    from vitrina.plans import reports
+    sheets = {r["sheet"]: r["rows"] for r in reports.export_report_sheets(spark, sf001).collect()}
+    assert sheets["data"] == read_table(spark, sf001, "listings").count()
+    assert sheets["kpis"] > 0 and sheets["kpis"] % 7 == 0
+    report = file_jobs.json_file_to_report(spark, sf001)
+    assert {"file_id", "file_name", "position", "name"} <= set(report.columns)
+    assert report.count() > 0
+    cards = page_jobs.page_cards(spark, sf001)
+    assert cards.where("error IS NOT NULL").count() == 0
+    assert set(r[0] for r in cards.select("site").distinct().collect()) <= {"avito", "dns", "ozon", "wildberries",
+                                                                             "citilink"}
