@@ -5,7 +5,8 @@
 raw candidate value of every field alternative.  It never shuffles, and
 filters on the page table (site, screening) run before it in the JVM.  The
 per-site jobs then resolve fallbacks, clean values and apply keep rules with
-built-in expressions, tagging each card ``ok`` or ``skipped``.
+built-in expressions, tagging each card ``ok``, ``skipped`` (fails the keep
+rule) or ``error`` (the page or a field could not be read).
 """
 
 from __future__ import annotations
@@ -172,7 +173,10 @@ def _crop_task(containers: dict):
                     node = None
                 if node is None:
                     continue
-                ids.append(page_id); sites.append(site); urls.append(url); times.append(ts)
+                ids.append(page_id)
+                sites.append(site)
+                urls.append(url)
+                times.append(ts)
                 inner.append(H.inner_markup(html, node))
             yield pa.RecordBatch.from_pydict(
                 {"page_id": ids, "site": sites, "url": urls, "captured_at": times, "html": inner},
