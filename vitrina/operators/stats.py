@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from vitrina.functions.numeric import exact_sum, floor_div, round_half_even
+from vitrina.operators.joins import bounded_broadcast
 
 # Price ranges of the avito report: upper bounds (exclusive) and labels.
 AVITO_EDGES = (1_000_000, 5_000_000, 10_000_000, 20_000_000, 50_000_000)
@@ -127,15 +128,23 @@ def top_values(df: DataFrame, col: str, order_cols: Sequence[str], k: int = 5) -
     """The ``k`` most frequent non-empty values; ties go to the value seen first.
 
     "First seen" is the smallest ``order_cols`` tuple among the value's rows.
-    The ranking runs over the aggregated distinct values only, with a top-k
-    sort rather than a full one.
+    Counting and the earliest first column (a timestamp) are one hash
+    aggregate.  The remaining tie-break columns, which need a sort-based
+    minimum, are only looked at for the rows sharing that earliest time.  The
+    ranking runs over the aggregated values with a top-k sort.
     """
+    first, rest = order_cols[0], list(order_cols[1:])
     present = df.where(F.col(col).isNotNull() & (F.col(col) != ""))
-    counts = present.groupBy(col).agg(
-        F.count(F.lit(1)).alias("count"),
-        F.min(F.struct(*order_cols)).alias("_first"))
-    top = counts.orderBy(F.col("count").desc(), F.col("_first")).limit(k)
-    rank = F.row_number().over(Window.orderBy(F.col("count").desc(), F.col("_first")))
+    counts = present.groupBy(col).agg(F.count(F.lit(1)).alias("count"), F.min(first).alias("_t0"))
+    order = [F.col("count").desc(), F.col("_t0")]
+    if rest:
+        earliest = bounded_broadcast(counts.select(col, "_t0"))
+        ties = (present.join(earliest, col).where(F.col(first) == F.col("_t0"))
+                .groupBy(col).agg(F.min(F.struct(*rest)).alias("_rest")))
+        counts = counts.join(ties, col)
+        order.append(F.col("_rest"))
+    top = counts.orderBy(*order).limit(k)
+    rank = F.row_number().over(Window.orderBy(*order))
     return top.select(rank.cast("int").alias("rank"), col, "count").orderBy("rank")
 
 
