@@ -28,9 +28,30 @@ DEFAULT_CONF = {
 }
 
 
+# Settings for a large cluster reading tens of terabytes.  Shuffles start with
+# many partitions and AQE coalesces them towards the advisory size, so a job
+# over a small slice of the data does not run thousands of empty tasks while
+# a job over everything keeps each reduce partition near 128 MB.  Skewed join
+# partitions (one area or item holding a large share of the rows) are split
+# by AQE.  Page parsing runs Python on whole HTML documents, so file splits
+# stay at 64 MB to bound a task's Arrow batches.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "64m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+}
+
+
 def build_session(app_name: str = "vitrina", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs assume."""
+    """Create (or reuse) a session with the settings the jobs assume.
+
+    On a cluster pass ``conf=CLUSTER_CONF`` (or your own sizes) as well.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
