@@ -9,7 +9,9 @@ filtering, counting -- happens in Spark expressions.
 
 Tree rules: void elements never open; an end tag closes the nearest open
 element of that name (and everything opened inside it) or is ignored;
-script and style content, and comments, give no text.
+script and style content, and comments, give no text; consecutive text
+between two markup events (say ``a < b``, which the tokenizer reports in
+three pieces) is one string.
 """
 
 from __future__ import annotations
@@ -89,12 +91,14 @@ class _Builder(HTMLParser):
         self.line_starts = [0] + [m.end() for m in re.finditer("\n", html)]
         self.root = Node("[document]", {}, None)
         self.stack = [self.root]
+        self.in_text = False
 
     def _offset(self) -> int:
         line, col = self.getpos()
         return self.line_starts[line - 1] + col
 
     def handle_starttag(self, tag, attrs, closes=False):
+        self.in_text = False
         start = self._offset()
         text = self.get_starttag_text() or ""
         if "&" in text:
@@ -113,6 +117,7 @@ class _Builder(HTMLParser):
         self.handle_starttag(tag, attrs, closes=True)
 
     def handle_endtag(self, tag):
+        self.in_text = False
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag == tag:
                 at = self._offset()
@@ -122,8 +127,19 @@ class _Builder(HTMLParser):
                 return
 
     def handle_data(self, data):
-        if self.stack[-1].tag not in RAW_TEXT:
-            self.stack[-1].children.append(data)
+        if self.stack[-1].tag in RAW_TEXT:
+            return
+        children = self.stack[-1].children
+        if self.in_text and children and isinstance(children[-1], str):
+            children[-1] += data
+        else:
+            children.append(data)
+        self.in_text = True
+
+    def _boundary(self, *_):
+        self.in_text = False
+
+    handle_comment = handle_decl = handle_pi = unknown_decl = _boundary
 
     def finish(self) -> Node:
         self.close()
