@@ -72,16 +72,13 @@ def _raw_attributes(tag_text: str) -> list[tuple[str, str | None]]:
 
 
 class Node:
-    __slots__ = ("tag", "attrs", "children", "parent", "start", "inner_start", "inner_end")
+    __slots__ = ("tag", "attrs", "children", "parent", "start", "inner_start", "inner_end", "classes")
 
     def __init__(self, tag, attrs, parent, start=0, inner_start=0):
         self.tag, self.attrs, self.parent = tag, attrs, parent
         self.children = []
         self.start, self.inner_start, self.inner_end = start, inner_start, None
-
-    @property
-    def classes(self) -> list[str]:
-        return self.attrs.get("class", "").split()
+        self.classes = attrs.get("class", "").split()
 
 
 class _Builder(HTMLParser):
@@ -156,11 +153,15 @@ def parse(html: str) -> Node:
 
 def descendants(node: Node):
     """Element descendants in document order (iterative: pages nest deeply)."""
-    stack = list(reversed([c for c in node.children if isinstance(c, Node)]))
+    stack = [iter(node.children)]
     while stack:
-        cur = stack.pop()
-        yield cur
-        stack.extend(reversed([c for c in cur.children if isinstance(c, Node)]))
+        for child in stack[-1]:
+            if isinstance(child, Node):
+                yield child
+                stack.append(iter(child.children))
+                break
+        else:
+            stack.pop()
 
 
 def strings(node: Node):
@@ -213,13 +214,17 @@ class Sel:
     text_has: tuple = ()
     string_re: str | None = None
 
+    def __post_init__(self):
+        object.__setattr__(self, "_cls_pat", re.compile(self.cls_re) if self.cls_re is not None else None)
+        object.__setattr__(self, "_string_pat", re.compile(self.string_re) if self.string_re is not None else None)
+
     def matches(self, node: Node) -> bool:
         if self.tags and node.tag not in self.tags:
             return False
         if self.cls is not None and self.cls not in node.classes:
             return False
         if self.cls_re is not None:
-            pat = re.compile(self.cls_re)
+            pat = self._cls_pat
             whole = node.attrs.get("class")
             if whole is None or not (any(pat.search(c) for c in node.classes) or pat.search(whole)):
                 return False
@@ -240,7 +245,7 @@ class Sel:
                     return False
         if self.string_re is not None:
             s = sole_string(node)
-            if s is None or not re.search(self.string_re, s):
+            if s is None or not self._string_pat.search(s):
                 return False
         return True
 
