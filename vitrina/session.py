@@ -76,6 +76,8 @@ def shared_dir(spark: SparkSession) -> str:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         base = tempfile.mkdtemp(prefix="vitrina-")
+    if not sc.getCheckpointDir():
+        # DataFrame.checkpoint() needs the folder registered with the context.
         sc.setCheckpointDir(base)
     return base.rstrip("/")
 
