@@ -80,15 +80,38 @@ def extract_site(spark: SparkSession, tables_dir: str, site: str) -> DataFrame:
     out = job_dir(spark, f"extract_{site}_listings")
     path = write_snapshot(kept, out, f"{site}_listings")
     written = read_snapshot(spark, path, kept.schema)
-    price = _PRICE_COLUMN.get(site, "price")
-    summary = {"listings": cat.report_sheet(written, site),
-               "price_summary": stats.price_summary(written, price)}
-    if "rating" in written.columns:
-        summary["rating_summary"] = stats.rating_summary(written)
-    write_report(summary, f"{path}_report", single_file=set(summary) - {"listings"})
+    write_report(site_summary(cat.report_sheet(written, site), written, site), f"{path}_report",
+                 single_file=set(SUMMARY_SHEETS[site]))
     return written
 
 
+# Statistics sheets written beside each site's extracted listings.
+SUMMARY_SHEETS = {
+    "avito": ("price_summary", "price_histogram"),
+    "dns": ("price_summary", "price_histogram", "rating_summary", "discount_share", "top_availability"),
+    "ozon": ("price_summary", "rating_summary", "discount_share", "kpis"),
+    "wildberries": ("price_summary", "rating_summary"),
+    "citilink": ("price_summary", "rating_summary"),
+}
+
+
+def site_summary(sheet: DataFrame, listings: DataFrame, site: str) -> dict[str, DataFrame]:
+    """The listings sheet and the statistics each site reports for its extraction."""
+    price = _PRICE_COLUMN.get(site, "price")
+    stats_of = {
+        "price_summary": lambda: stats.price_summary(listings, price),
+        "price_histogram": lambda: (stats.price_histogram(listings, stats.AVITO_EDGES, stats.AVITO_LABELS)
+                                    if site == "avito" else
+                                    stats.price_histogram(listings, stats.DNS_EDGES, stats.DNS_LABELS)),
+        "rating_summary": lambda: stats.rating_summary(listings),
+        "discount_share": lambda: (stats.discount_share(listings, stats.dns_discounted()) if site == "dns"
+                                   else stats.discount_share(listings, stats.ozon_discounted(), floor_percent=True)),
+        "top_availability": lambda: stats.top_values(listings, "availability", ["page_id", "card_idx"]),
+        "kpis": lambda: stats.catalog_kpis(listings),
+    }
+    return {"listings": sheet, **{name: stats_of[name]() for name in SUMMARY_SHEETS[site]}}
+
+
 def extract_avito_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Real-estate listings (name, price, location, metro, image) from saved board pages."""
     return extract_site(spark, tables_dir, "avito")
