@@ -96,9 +96,10 @@ def job_dir(spark: SparkSession, job: str, run_ts: datetime | None = None) -> st
 def ship_package(spark: SparkSession) -> None:
     """Make the ``vitrina`` package importable by Python workers.
 
-    Jobs that run Python on executors pickle functions by module reference.
-    When the package is not installed on the cluster, a zip of it is added
-    to the session once with ``addPyFile``.
+    Jobs that run Python on executors pickle functions by module reference,
+    so the workers must import this package.  A zip of it is added to the
+    session with ``addPyFile`` once per session; the executors need no
+    install.
     """
     sc = spark.sparkContext
     if getattr(sc, "_vitrina_shipped", False):
