@@ -17,6 +17,7 @@ CASES = [
     (catalog.normalize_discounts, catalog.NORMALIZE_DISCOUNTS_SQL),
     (catalog.rating_count_values, catalog.RATING_COUNT_VALUES_SQL),
     (catalog.derive_metro, catalog.DERIVE_METRO_SQL),
+    (catalog.discount_depth, catalog.DISCOUNT_DEPTH_SQL),
     (catalog.segment_price_summary, catalog.SEGMENT_PRICE_SUMMARY_SQL),
     (catalog.segment_share_by_snapshot, catalog.SEGMENT_SHARE_BY_SNAPSHOT_SQL),
     (catalog.snapshot_trend, catalog.SNAPSHOT_TREND_SQL),

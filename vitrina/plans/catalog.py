@@ -339,3 +339,28 @@ def item_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min(pos).alias("min_price"),
         F.max(pos).alias("max_price"),
         F.max_by(pos, F.when(p > 0, F.unix_micros(F.col("scraped_at").cast("timestamp")))).alias("latest_price"))
+
+
+DISCOUNT_DEPTH_SQL = f"""
+WITH d AS ({NORMALIZE_DISCOUNTS_SQL}),
+v AS (SELECT platform, abs(TRY_CAST(discount_clean AS BIGINT)) AS depth FROM d)
+SELECT platform, count(*) AS listings, count(depth) AS discounted,
+       avg(depth) AS mean_depth, max(depth) AS max_depth
+FROM v GROUP BY platform
+"""
+
+
+def discount_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per platform: listings, listings with a readable discount, mean and largest discount percent.
+
+    The depth is the absolute value of the cleaned discount text, so
+    wildberries' ``-25`` and ozon's ``−25%`` (whose Unicode minus the
+    cleaning drops) both count as 25.
+    """
+    cleaned = normalize_discounts(spark, tables_dir)
+    depth = F.abs(F.col("discount_clean").try_cast("bigint"))
+    return cleaned.groupBy("platform").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count(depth).alias("discounted"),
+        F.avg(depth).alias("mean_depth"),
+        F.max(depth).alias("max_depth"))
