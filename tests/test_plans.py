@@ -39,3 +39,10 @@ def test_folder_filter_and_columns_reach_the_scan(spark, sf001):
 def test_salary_bands_scan_the_vacancies_once(spark, sf001):
     plan = _plan(salaries.salary_band_counts_by_snapshot(spark, sf001))
     assert plan.count("FileScan parquet") == 1, plan
+
+
+@pytest.mark.parametrize("job", [catalog.rule_segments, catalog.unified_catalog, catalog.derive_metro,
+                                 catalog.normalize_discounts, files.load_listing_files],
+                         ids=lambda j: j.__name__)
+def test_row_level_jobs_never_shuffle(spark, sf001, job):
+    assert "Exchange" not in _plan(job(spark, sf001))
