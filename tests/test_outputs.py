@@ -65,3 +65,13 @@ def test_vacancy_store_replaces_only_its_snapshot(spark, odd, scratch):
         want = vacancies.where(F.col("snapshot") == s).select("snapshot", "id", "name", "salary")
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert salaries.load_vacancy_snapshot(spark, odd, snapshot="01-01-1999").count() == 0
+
+
+def test_saved_file_classification_writes_snapshot_and_report(spark, sf001, scratch):
+    from vitrina.plans import files as file_jobs
+    from vitrina.sources.listing_files import load_listing_records
+    records = load_listing_records(read_table(spark, sf001, "listing_files"))
+    written = file_jobs.run_file_classification(records, scratch)
+    snap = [p for p in glob.glob(f"{scratch}/classified_*") if not p.endswith("_report")][0]
+    assert len(_lines(snap)) == records.count() == written.count()
+    assert os.path.isdir(f"{snap}_report/segments")
