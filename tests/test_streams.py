@@ -93,3 +93,20 @@ def test_extracted_pages_land_once(spark, sf001, scratch):
     assert got.groupBy("page_id", "card_idx").count().where("count > 1").count() == 0
     audit = pages.extraction_audit(spark, sf001).where(F.col("page_id").isNull()).first()
     assert got.count() == audit["cards_found"]
+
+
+@pytest.mark.parametrize("table,order,run,sql", [
+    ("listings", "loaded_at", landing.classify_listings, catalog.CLASSIFY_CATALOG_SQL),
+    ("catalog_pages", "captured_at", landing.screen_captures, pages.SCREEN_CAPTURES_SQL),
+], ids=["classify", "screen"])
+def test_row_streams_resume_without_loss_or_repeats(spark, odd, scratch, table, order, run, sql):
+    source, out, ck = f"{scratch}/in", f"{scratch}/table", f"{scratch}/ck"
+    os.makedirs(source)
+    files = _land_parts(spark, odd, table, source, parts=3, order=order)
+    _write(*files[0])
+    _write(*files[1])
+    run(spark, source, out, ck, pattern=f"{table}*.parquet", once=True)
+    _write(*files[2])
+    run(spark, source, out, ck, pattern=f"{table}*.parquet")
+    run(spark, source, out, ck, pattern=f"{table}*.parquet")
+    assert_matches_sql(spark.read.parquet(out), sql, odd)
