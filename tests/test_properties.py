@@ -6,6 +6,7 @@ import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from vitrina.functions.text import price_from_text
 from vitrina.operators import salaries as sal
@@ -61,3 +62,19 @@ def test_price_text_joins_ascii_digits(spark, texts):
         digits = re.sub(r"[^0-9]", "", t)
         want.append(int(digits) if digits and int(digits) < 2**63 else (0 if not digits else None))
     assert got == want
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(parts=st.integers(min_value=1, max_value=9))
+def test_aggregates_do_not_depend_on_partitioning(spark, odd, parts):
+    from vitrina.operators import catalog as cat
+    from vitrina.tables import read_table
+    listings = read_table(spark, odd, "listings")
+    base = cat.with_platform(listings).withColumn("p", F.col("price"))
+
+    def results(df):
+        return (sorted(map(tuple, stats.price_summary(df, "p", by=["platform"]).collect()), key=repr),
+                sorted(map(tuple, cat.segment_distribution(cat.classify_by_rules(df)).collect()), key=repr),
+                sorted(map(tuple, stats.top_values(df.where("folder = 'dns/res'"), "availability",
+                                                   ["loaded_at", "file_name", "position"]).collect())))
+    assert results(base.repartition(parts)) == results(base.coalesce(1))
