@@ -52,9 +52,13 @@ def crop_result_fragments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def page_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Product cards of every page of the five stores, with raw field candidates."""
+    """Product cards of every page of the five stores, with raw field candidates.
+
+    Each store's settings apply, as in its extraction job: ozon pages are
+    read from their results fragment, at most 100 cards a page.
+    """
     pages = read_table(spark, tables_dir, "catalog_pages")
-    return ex.page_cards(pages, {s: s for s in ex.RESOLVERS})
+    return ex.site_cards(pages, list(ex.RESOLVERS))
 
 
 def site_listings(pages: DataFrame, site: str) -> DataFrame:
