@@ -47,10 +47,13 @@ def test_platform_snapshots_use_each_site_schema(spark, odd, scratch):
               reports.export_listing_snapshots(read_table(spark, odd, "listings"), scratch).collect()}
     want = {r[0]: r[1] for r in catalog.unified_catalog(spark, odd).groupBy("platform").count().collect()}
     assert counts == want
+    snapshot = glob.glob(f"{scratch}/listings_*")[0]
     for platform, cols in reports.RECORD_COLUMNS.items():
-        path = glob.glob(f"{scratch}/{platform}_listings_*")[0]
-        first = json.loads(_lines(path)[0])
-        assert list(first) == list(cols)
+        records = [json.loads(x) for x in _lines(f"{snapshot}/platform={platform}")]
+        assert len(records) == want[platform]
+        assert all(list(r) == list(cols) for r in records)
+    dns = [json.loads(x) for x in _lines(f"{snapshot}/platform=dns")]
+    assert any(v is None for r in dns for v in r.values())
 
 
 def test_vacancy_store_replaces_only_its_snapshot(spark, odd, scratch):

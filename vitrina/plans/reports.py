@@ -13,8 +13,8 @@ from vitrina.functions.platforms import PLATFORMS, folders_of, listing_price
 from vitrina.operators import catalog as cat
 from vitrina.operators import stats
 from vitrina.plans.sql import PLATFORM_CASE
-from vitrina.session import job_dir
-from vitrina.sources.sinks import write_report, write_snapshot
+from vitrina.session import job_dir, run_stamp
+from vitrina.sources.sinks import write_report
 from vitrina.tables import read_table
 
 # Each platform's own record schema, as its extractor writes it.
@@ -185,31 +185,32 @@ def approx_distinct_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_listing_snapshots(listings: DataFrame, out_dir: str,
                              run_ts: datetime | None = None) -> DataFrame:
-    """Write each platform's rows as a JSON snapshot in its own record schema.
-
-    One small aggregate finds the platforms with rows; each write then scans
-    only its platform's folders (the folder filter is pushed to the scan) and
-    only its own columns.  Returns ``platform, rows_written`` of the written
-    snapshots, counted from what was written.
+    """Write each platform's rows as JSON records in its own record schema, in one pass.
+
+    Every row becomes one JSON line holding only its platform's columns
+    (NULL fields kept), and the lines are written partitioned by platform
+    under one timestamped snapshot folder: ``platform=<name>/`` is that
+    platform's snapshot.  One scan and one write serve all platforms, and a
+    platform without rows gets no folder.  Returns ``platform,
+    rows_written`` counted from what was written.
     """
     spark = listings.sparkSession
-    tagged = cat.with_platform(listings)
-    present = [r["platform"] for r in
-               tagged.where(F.col("platform").isNotNull()).groupBy("platform").count().collect()]
-    counts = []
-    for platform in PLATFORMS:
-        if platform not in present:
-            continue
-        rows = listings.where(F.col("folder").isin(folders_of(platform))).select(*RECORD_COLUMNS[platform])
-        path = write_snapshot(rows, out_dir, f"{platform}_listings", run_ts)
-        # JSON Lines: one written record per line.
-        counts.append(spark.read.text(path).select(F.lit(platform).alias("platform")))
-    if not counts:
+    tagged = cat.with_platform(listings).where(F.col("platform").isNotNull())
+    options = {"ignoreNullFields": "false",
+               "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    record = None
+    for platform, cols in RECORD_COLUMNS.items():
+        text = F.to_json(F.struct(*cols), options)
+        cond = F.col("platform") == platform
+        record = F.when(cond, text) if record is None else record.when(cond, text)
+    lines = tagged.select("platform", record.alias("value"))
+    path = f"{out_dir.rstrip('/')}/listings_{run_stamp(run_ts)}"
+    lines.write.mode("errorifexists").partitionBy("platform").text(path)
+    written = spark.read.text(path)
+    if "platform" not in written.columns:
         return spark.createDataFrame([], "platform string, rows_written bigint")
-    union = counts[0]
-    for more in counts[1:]:
-        union = union.unionByName(more)
-    return union.groupBy("platform").agg(F.count(F.lit(1)).alias("rows_written"))
+    return written.groupBy(F.col("platform").cast("string").alias("platform")).agg(
+        F.count(F.lit(1)).alias("rows_written"))
 
 
 def export_listing_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
