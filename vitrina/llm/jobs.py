@@ -8,11 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.llm.common import word_count
+from vitrina.llm.inner_products import top_products
 from vitrina.llm.language import fit_languages, identify
 from vitrina.llm.mixing import mix
 from vitrina.llm.packing import pack
+from vitrina.llm.repeats import remove_repeats
 from vitrina.llm.secrets import find_secrets
 from vitrina.llm.simhash import near_duplicates
+from vitrina.llm.warc import read_index, write_archive
+from vitrina.session import job_dir
 from vitrina.tables import read_table
 
 #: Weights of the sources in the order of their names, repeating.
@@ -62,6 +66,27 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return identify(docs.drop("lang"), model).select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur elsewhere too."""
+    trimmed = remove_repeats(read_table(spark, tables_dir, "documents"), length=400)
+    return trimmed.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                          F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def web_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages, payloads once, and report what the archive holds of each."""
+    folder = job_dir(spark, "web_archive")
+    write_archive(read_table(spark, tables_dir, "pages"), folder)
+    return read_index(spark, folder)
+
+
+def largest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten largest inner products of every hundredth embedding with all others, in whole numbers."""
+    vectors = read_table(spark, tables_dir, "embeddings").select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024).cast("double")).alias("vector"))
+    return top_products(vectors, F.col("vec_id") % 100 == 0, k=10)
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pieces of all documents in training sequences of 1,024 tokens."""
     pieces = pack(read_table(spark, tables_dir, "documents"), tokenizer_file(), length=1024, end_id=0)
