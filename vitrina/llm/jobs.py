@@ -12,6 +12,7 @@ from vitrina.llm.inner_products import top_products
 from vitrina.llm.language import fit_languages, identify
 from vitrina.llm.mixing import mix
 from vitrina.llm.packing import pack
+from vitrina.llm.pitman_yor import fit, score
 from vitrina.llm.repeats import remove_repeats
 from vitrina.llm.secrets import find_secrets
 from vitrina.llm.simhash import near_duplicates
@@ -66,6 +67,16 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return identify(docs.drop("lang"), model).select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
 
 
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language-model score of every document; a seventh of them is held out from fitting."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = remainder("doc_id", 7) == 2
+    model = fit(docs.withColumn("learn", ~held_out))
+    return score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")
+
+
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without strings of 400 bytes that occur elsewhere too."""
     trimmed = remove_repeats(read_table(spark, tables_dir, "documents"), length=400)
