@@ -268,27 +268,42 @@ def repeated_ranges(docs: DataFrame, length: int = 400) -> DataFrame:
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [anchors(t.as_py().encode(), length) for t in batch.column(2)]
-            lists = [pa.array([f[0] for f in found], pa.list_(pa.int32()))]
+            texts = [t.as_py().encode() for t in batch.column(2)]
+            found = [anchors(t, length) for t in texts]
+            lists = [pa.array([len(t) for t in texts], pa.int32())]
+            lists += [pa.array([f[0] for f in found], pa.list_(pa.int32()))]
             lists += [pa.array([f[k].view(np.int64) for f in found], pa.list_(pa.int64())) for k in (1, 2)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *lists],
-                                             ["text_key", "doc_id", "at", "gram", "around"])
+                                             ["text_key", "doc_id", "n_bytes", "at", "gram", "around"])
 
     marked = (docs.select("text_key", "doc_id", "text").filter(F.octet_length("text") >= length)
-              .mapInArrow(mark, "text_key binary, doc_id long, at array<int>, gram array<long>, around array<long>"))
+              .mapInArrow(mark, "text_key binary, doc_id long, n_bytes int, at array<int>, gram array<long>, "
+                                "around array<long>"))
     # Copies of a text are marked alike: keep one and their number.
     texts = settle(marked.groupBy("text_key").agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("at").alias("at"),
-        F.first("gram").alias("gram"), F.first("around").alias("around")))
-    places = texts.select("text_key", "doc_id", "copies", F.explode(F.arrays_zip("at", "gram", "around")).alias("a")
-                          ).select("text_key", "doc_id", "copies", "a.*")
-    kinds = settle(places.groupBy("gram", "around").agg(
-        F.sum("copies").alias("n"), F.min(F.struct("text_key", "doc_id", "at")).alias("example")))
-    repeated = settle(kinds.groupBy("gram").agg(F.sum("n").alias("all")).filter("all > 1").select("gram"))
-
-    examples = (kinds.join(repeated, "gram").select(
-        "example.text_key", "example.doc_id", F.struct("example.at", "gram", "around", (F.col("n") > 1).alias("often"))
-        .alias("place")).groupBy("text_key", "doc_id").agg(F.collect_list("place").alias("places")))
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("n_bytes").alias("n_bytes"),
+        F.first("at").alias("at"), F.first("gram").alias("gram"), F.first("around").alias("around"))
+    ).withColumn("text_id", F.monotonically_increasing_id())
+    keys = texts.select("text_id", "text_key", "doc_id")
+    places = (texts.select("text_id", "copies", "n_bytes", F.explode(F.arrays_zip("at", "gram", "around")).alias("a"))
+              .select("text_id", "copies", "n_bytes", "a.*"))
+    grams = settle(places.groupBy("gram").agg(
+        F.sum("copies").alias("n"), (F.min("around") != F.max("around")).alias("varied"))
+        .filter("n > 1").select("gram", "varied"))
+    repeated = settle(places.join(grams, "gram"))
+
+    # Where all surroundings of an anchor are equal, they are repeated as a whole.
+    start, end = F.greatest(F.lit(0), F.col("at") - reach), F.least("n_bytes", F.col("at") + length)
+    alike = (repeated.filter("NOT varied").select("text_id", start.alias("lo"), end.alias("hi"))
+             .filter(F.col("hi") - F.col("lo") >= length))
+
+    # Elsewhere one example of each kind of surroundings is compared with the others.
+    varied = repeated.filter("varied").select("text_id", "copies", "at", "gram", "around")
+    examples = (varied.groupBy("gram", "around")
+                .agg((F.sum("copies") > 1).alias("often"), F.min(F.struct("text_id", "at")).alias("example"))
+                .select("example.text_id", F.struct("example.at", "gram", "around", "often").alias("place"))
+                .groupBy("text_id").agg(F.collect_list("place").alias("places"))
+                .join(keys, "text_id").drop("text_id"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["gram", "around", "often", "before", "after"]
@@ -309,10 +324,11 @@ def repeated_ranges(docs: DataFrame, length: int = 400) -> DataFrame:
     contexts = docs.join(examples, same).select("text", "places").mapInArrow(
         cut, "gram long, around long, often boolean, before binary, after binary")
     covered = settle(compare(contexts, length).filter(F.size("ranges") > 0))
-    shifted = F.transform("ranges", lambda r: F.array(r[0] + F.col("at"), r[1] + F.col("at")))
-    return (places.select("text_key", "at", "gram", "around").join(covered, ["gram", "around"])
-            .select("text_key", shifted.alias("ranges")).groupBy("text_key")
-            .agg(F.flatten(F.collect_list("ranges")).alias("ranges")))
+    differing = (varied.join(covered, ["gram", "around"])
+                 .select("text_id", "at", F.explode("ranges").alias("r"))
+                 .select("text_id", (F.col("at") + F.col("r")[0]).alias("lo"), (F.col("at") + F.col("r")[1]).alias("hi")))
+    return (alike.union(differing).groupBy("text_id").agg(F.collect_set(F.array("lo", "hi")).alias("ranges"))
+            .join(keys, "text_id").select("text_key", "ranges"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
