@@ -98,9 +98,9 @@ def search_block(vectors: pd.DataFrame, queries: pd.DataFrame, k: int, rotation:
 
 
 def best_of(found: DataFrame, k: int) -> DataFrame:
-    """Each query's ``k`` best rows as query_id and the array ``best`` of (order, vec_id, score)."""
+    """Each query's ``k`` best rows, repeats aside, as query_id and the array ``best`` of (order, vec_id, score)."""
     ranked = F.struct((-F.col("score")).alias("order"), "vec_id", "score")
-    return found.groupBy("query_id").agg(F.slice(F.array_sort(F.collect_list(ranked)), 1, k).alias("best"))
+    return found.groupBy("query_id").agg(F.slice(F.array_sort(F.collect_set(ranked)), 1, k).alias("best"))
 
 
 def top_products(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:

@@ -11,6 +11,7 @@ from vitrina.llm.common import word_count
 from vitrina.llm.inner_products import top_products
 from vitrina.llm.language import fit_languages, identify
 from vitrina.llm.mixing import mix
+from vitrina.llm.neighbours import nearest_neighbours
 from vitrina.llm.packing import pack
 from vitrina.llm.pitman_yor import fit, score
 from vitrina.llm.repeats import remove_repeats
@@ -98,6 +99,13 @@ def largest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_products(vectors, F.col("vec_id") % 100 == 0, k=10)
 
 
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest embeddings found for every fiftieth, by cosine."""
+    vectors = read_table(spark, tables_dir, "embeddings").select(
+        "vec_id", F.col("embedding").cast("array<double>").alias("vector"))
+    return nearest_neighbours(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pieces of all documents in training sequences of 1,024 tokens."""
     pieces = pack(read_table(spark, tables_dir, "documents"), tokenizer_file(), length=1024, end_id=0)
