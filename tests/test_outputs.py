@@ -78,3 +78,29 @@ def test_saved_file_classification_writes_snapshot_and_report(spark, sf001, scra
     snap = [p for p in glob.glob(f"{scratch}/classified_*") if not p.endswith("_report")][0]
     assert len(_lines(snap)) == records.count() == written.count()
     assert os.path.isdir(f"{snap}_report/segments")
+
+
+def test_a_snapshot_without_rows_empties_its_partition(spark, scratch):
+    rows = spark.createDataFrame([("1", "a", None, "05-01-2026"), ("2", "b", None, "12-01-2026")],
+                                 vac_store.STORE_SCHEMA)
+    for day in ("05-01-2026", "12-01-2026"):
+        vac_store.store_snapshot(rows, f"{scratch}/vacancies", day)
+    vac_store.store_snapshot(rows.where("id = '2'"), f"{scratch}/vacancies", "05-01-2026")
+    left = [vac_store.read_store_snapshot(spark, f"{scratch}/vacancies", d).count() for d in ("05-01-2026", "12-01-2026")]
+    assert left == [0, 1]
+
+
+def test_bands_of_no_vacancies(spark):
+    from vitrina.operators.salaries import salary_bands
+    none = spark.createDataFrame([], "id string, name string, snapshot string, salary struct<`from`:bigint,`to`:bigint>")
+    rows = salary_bands(none).orderBy("band_low").collect()
+    assert [r["band_low"] for r in rows] == list(range(20_000, 100_001, 10_000))
+    assert all(r["count"] == 0 and r["members"] == [] for r in rows)
+
+
+def test_earlier_training_sets_stay_readable(spark, scratch):
+    from vitrina.sources.training_store import TRAINING_SCHEMA, read_training_set, write_training_set
+    write_training_set(spark.createDataFrame([("a", 1, "ozon", "x")], TRAINING_SCHEMA), f"{scratch}/sets")
+    first = read_training_set(spark, f"{scratch}/sets")
+    write_training_set(spark.createDataFrame([("b", 2, "ozon", "y")], TRAINING_SCHEMA), f"{scratch}/sets")
+    assert [first.first()["name"], read_training_set(spark, f"{scratch}/sets").first()["name"]] == ["a", "b"]

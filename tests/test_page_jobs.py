@@ -33,14 +33,15 @@ def test_page_job_matches_sql(spark, request, tables, job, sql):
     assert_matches_sql(job(spark, tables_dir), sql, tables_dir)
 
 
-def test_dns_whole_card_follows_the_selectors(spark):
-    html = ('<div class="catalog-product"><a class="catalog-product__name" href="#">Test Product</a>'
-            '<picture><source srcset="//h/a.jpg"></picture><div class="product-buy__price">10 999 ₽</div>'
-            '<a class="catalog-rating"><b>4.5</b></a></div>')
-    rows = page_jobs.site_listings(pages_df(spark, ("dns", html)), "dns").collect()
-    r = rows[0].asDict()
-    assert (r["name"], r["price"], r["status"]) == ("Test Product", 10999, "ok")
-    assert all(r[k] is None for k in ("img", "old_price", "rating", "reviews_count", "availability"))
+def test_dns_card_ignores_fields_outside_its_selectors(spark):
+    # Made-up card: the old price, picture source and rating stand where the store never puts them.
+    html = ('<section><div class="catalog-product big" id="k7"><p>В наличии</p>'
+            '<a class="catalog-product__name" title="x">Чайник Полюс 1,7 л</a><s>3 400</s>'
+            '<picture><source srcset="//img.example/kettle.webp"></picture>'
+            '<div class="product-buy__price">2 750 ₽</div><em class="stars">5</em></div></section>')
+    r = page_jobs.site_listings(pages_df(spark, ("dns", html)), "dns").first().asDict()
+    assert (r["name"], r["price"], r["status"]) == ("Чайник Полюс 1,7 л", 2750, "ok")
+    assert [r[k] for k in ("img", "old_price", "rating", "reviews_count", "availability")] == [None] * 5
 
 
 def test_dns_fields_and_keep_rule(spark):
@@ -191,3 +192,20 @@ def test_open_output_jobs_produce_their_tables(spark, sf001):
     assert cards.where("error IS NOT NULL").count() == 0
     assert set(r[0] for r in cards.select("site").distinct().collect()) <= {"avito", "dns", "ozon", "wildberries",
                                                                              "citilink"}
+
+
+def ozon_page(cards: int, container: bool = True) -> str:
+    # Made-up result page.
+    items = "".join(f'<div class="tile-root"><span class="tsBody500Medium">Товар {k}</span></div>' for k in range(cards))
+    return f'<div class="search_a5b">{items}</div>' if container else items
+
+
+def test_cards_past_the_limit_are_found_but_not_extracted(spark, scratch):
+    rows = pages_df(spark, ("ozon", ozon_page(150)), ("ozon", ozon_page(3, container=False)))
+    rows.write.parquet(f"{scratch}/tables/catalog_pages.parquet")
+    folder = f"{scratch}/tables"
+    assert page_jobs.page_cards(spark, folder).count() == 153
+    assert page_jobs.extract_ozon_listings(spark, folder).count() == 100
+    total = page_jobs.extraction_audit(spark, folder).where("page_id IS NULL").first()
+    assert (total["cards_found"], total["kept"], total["over_limit"]) == (150, 100, 50)
+    assert page_jobs.extract_dns_listings(spark, folder).count() == 0

@@ -110,3 +110,11 @@ def test_row_streams_resume_without_loss_or_repeats(spark, odd, scratch, table,
     run(spark, source, out, ck, pattern=f"{table}*.parquet")
     run(spark, source, out, ck, pattern=f"{table}*.parquet")
     assert_matches_sql(spark.read.parquet(out), sql, odd)
+
+
+def test_streams_read_a_table_stored_as_a_folder(spark, odd, scratch):
+    folder = f"{scratch}/tables"
+    for name in ("listings", "vacancies"):
+        read_table(spark, odd, name).repartition(9).write.parquet(f"{folder}/{name}.parquet")
+    assert_matches_sql(streams.stream_land_listings(spark, folder), catalog.UNIFIED_CATALOG_SQL, odd)
+    assert_matches_sql(streams.stream_salary_average(spark, folder), salaries.AVERAGE_SALARY_SQL, odd)

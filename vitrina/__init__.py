@@ -8,4 +8,4 @@ compose with ``DataFrame.transform`` and run unchanged from a laptop to a
 cluster.
 """
 
-__version__ = "0.1.1"
+__version__ = "0.2.0"

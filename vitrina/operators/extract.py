@@ -99,7 +99,7 @@ def _cards_task(site_specs: dict, max_cards: dict, crop: dict):
                     out["card_idx"].append(None)
                     out["card_rule"].append(None)
                     out["fields"].append(None)
-                    out["error"].append(f"{type(exc).__name__}: {exc}"[:500])
+                    out["error"].append(f"{type(exc).__name__}: {exc}")
                     continue
                 for idx, rule, fields in cards:
                     out["page_id"].append(page_id)
@@ -145,10 +145,13 @@ def page_cards(pages: DataFrame, spec_site: dict[str, str] | None = None,
     return rows.select("page_id", "site", "html").mapInArrow(task, CARDS_SCHEMA)
 
 
-def site_cards(pages: DataFrame, sites: list[str]) -> DataFrame:
-    """Cards of the given stores' pages with each store's extraction settings."""
+def site_cards(pages: DataFrame, sites: list[str], limited: bool = True) -> DataFrame:
+    """Cards of the given stores' pages with each store's extraction settings.
+
+    Without ``limited`` the cards past a store's limit are returned too.
+    """
     return page_cards(pages, {s: s for s in sites},
-                      max_cards={s: c for s, c in SITE_MAX_CARDS.items() if s in sites},
+                      max_cards={s: c for s, c in SITE_MAX_CARDS.items() if limited and s in sites},
                       crop={s: c for s, c in SITE_CROP.items() if s in sites})
 
 
@@ -316,7 +319,7 @@ def procurement_numbers(pages: DataFrame) -> DataFrame:
 
 
 def extraction_audit(pages: DataFrame, resolved: DataFrame) -> DataFrame:
-    """Cards found, kept, skipped and failed per page, plus a total row (``page_id`` NULL).
+    """Cards found, kept, skipped, failed and past the store's limit per page, plus a total row (``page_id`` NULL).
 
     Pages without cards appear with zeros through a left join from the page
     list; ``rollup`` adds the total in the same aggregation.
@@ -328,5 +331,6 @@ def extraction_audit(pages: DataFrame, resolved: DataFrame) -> DataFrame:
         F.count("status").alias("cards_found"),
         F.count_if(F.col("status") == "ok").alias("kept"),
         F.count_if(F.col("status") == "skipped").alias("skipped"),
-        F.count_if(F.col("status") == "error").alias("failed"))
+        F.count_if(F.col("status") == "error").alias("failed"),
+        F.count_if(F.col("status") == "over_limit").alias("over_limit"))
     return agg.withColumn("site", F.when(F.col("page_id").isNull(), F.lit(None)).otherwise(F.col("site")))

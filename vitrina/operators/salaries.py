@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from vitrina.operators.joins import bounded_broadcast
 
 BAND_START = 20_000
 BAND_WIDTH = 10_000
@@ -127,13 +126,27 @@ def _band_range(width: int) -> Column:
                     (F.col("band_low") + width).cast("string"))
 
 
+def _default_bands(vacancies: DataFrame, start: int, width: int, by: list[str]) -> DataFrame:
+    """The empty bands up to the default ceiling, with NULL groups."""
+    kinds = {f.name: f.dataType for f in vacancies.schema.fields}
+    lows = vacancies.sparkSession.range(start, EMPTY_TABLE_MAX + 1, width, 1)
+    return lows.select(*[F.lit(None).cast(kinds[c]).alias(c) for c in by], F.col("id").alias("band_low"),
+                       F.lit(0).cast("bigint").alias("count"))
+
+
 def salary_band_counts(vacancies: DataFrame, start: int = BAND_START, width: int = BAND_WIDTH,
                        by: Iterable[str] = ("snapshot",)) -> DataFrame:
-    """Band counts per group, empty bands included with 0; no member lists."""
+    """Band counts per group, empty bands included with 0; no member lists.
+
+    A table without rows gives the bands up to the default ceiling, with NULL groups.
+    """
     by = list(by)
-    counts = (band_memberships(vacancies, start, width, by, keep=())
-              .groupBy(*by, "band_low").agg(F.count(F.lit(1)).alias("count")))
-    full = fill_band_gaps(counts, {"count": F.lit(0).cast("bigint")}, start, width, by)
+    if vacancies.isEmpty():
+        full = _default_bands(vacancies, start, width, by)
+    else:
+        counts = (band_memberships(vacancies, start, width, by, keep=())
+                  .groupBy(*by, "band_low").agg(F.count(F.lit(1)).alias("count")))
+        full = fill_band_gaps(counts, {"count": F.lit(0).cast("bigint")}, start, width, by)
     return full.select(*by, "band_low", _band_range(width).alias("range"), "count")
 
 
@@ -141,17 +154,17 @@ def salary_bands(vacancies: DataFrame, start: int = BAND_START, width: int = BAN
                  by: Iterable[str] = ("snapshot",)) -> DataFrame:
     """Bands with their count and ``(id, name)`` members, empty bands with 0 and [].
 
-    A band's member list grows with the data; for very large snapshots use
-    :func:`salary_band_counts` or :func:`band_memberships` instead.
+    The bands are laid out from their counts alone; the members are joined to
+    them afterwards.  A band's member list grows with the data; for very large
+    snapshots use :func:`salary_band_counts` or :func:`band_memberships` instead.
     """
     by = list(by)
-    members = (band_memberships(vacancies, start, width, by)
-               .groupBy(*by, "band_low")
-               .agg(F.count(F.lit(1)).alias("count"),
-                    F.collect_list(F.struct("id", "name")).alias("members")))
+    members = (band_memberships(vacancies, start, width, by).groupBy(*by, "band_low")
+               .agg(F.collect_list(F.struct("id", "name")).alias("members")))
     empty = F.array().cast("array<struct<id:string,name:string>>")
-    full = fill_band_gaps(members, {"count": F.lit(0).cast("bigint"), "members": empty}, start, width, by)
-    return full.select(*by, "band_low", _band_range(width).alias("range"), "count", "members")
+    bands = salary_band_counts(vacancies, start, width, by)
+    return (bands.join(members, [*by, "band_low"], "left")
+            .select(*by, "band_low", "range", "count", F.coalesce("members", empty).alias("members")))
 
 
 def salary_by_area_group(vacancies: DataFrame, area_groups: DataFrame,
@@ -159,12 +172,11 @@ def salary_by_area_group(vacancies: DataFrame, area_groups: DataFrame,
     """Average salary per group and country, matching ``area.id`` to the flattened tree.
 
     ``area_groups`` has ``area_id, country_id, country_name``; it is a
-    dimension bounded by the size of the area tree and is broadcast after a
-    row count, so the one area holding a large share of vacancies causes no
-    skewed shuffle.  Unmatched vacancies fall under a NULL country.
+    small dimension, which Spark broadcasts by its measured size; beyond that
+    size, adaptive execution splits the area that holds a large share of rows.  Unmatched vacancies fall under a NULL country.
     """
     by = list(by)
-    dims = bounded_broadcast(area_groups.select("area_id", "country_id", "country_name"))
+    dims = area_groups.select("area_id", "country_id", "country_name")
     joined = vacancies.join(dims, vacancies["area.id"] == dims["area_id"], "left")
     value = salary_value()
     return joined.groupBy(*by, "country_id", "country_name").agg(

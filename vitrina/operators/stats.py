@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from vitrina.functions.numeric import exact_sum, floor_div, round_half_even
-from vitrina.operators.joins import bounded_broadcast
 
 # Price ranges of the avito report: upper bounds (exclusive) and labels.
 AVITO_EDGES = (1_000_000, 5_000_000, 10_000_000, 20_000_000, 50_000_000)
@@ -138,7 +137,7 @@ def top_values(df: DataFrame, col: str, order_cols: Sequence[str], k: int = 5) -
     counts = present.groupBy(col).agg(F.count(F.lit(1)).alias("count"), F.min(first).alias("_t0"))
     order = [F.col("count").desc(), F.col("_t0")]
     if rest:
-        earliest = bounded_broadcast(counts.select(col, "_t0"))
+        earliest = counts.select(col, "_t0")
         ties = (present.join(earliest, col).where(F.col(first) == F.col("_t0"))
                 .groupBy(col).agg(F.min(F.struct(*rest)).alias("_rest")))
         counts = counts.join(ties, col)

@@ -338,7 +338,7 @@ def item_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max(day).alias("last_day"),
         F.min(pos).alias("min_price"),
         F.max(pos).alias("max_price"),
-        F.max_by(pos, F.when(p > 0, F.unix_micros(F.col("scraped_at").cast("timestamp")))).alias("latest_price"))
+        F.max_by(pos, F.when(p > 0, F.struct("scraped_at", "file_name", "position"))).alias("latest_price"))
 
 
 DISCOUNT_DEPTH_SQL = f"""

@@ -58,7 +58,7 @@ def page_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     read from their results fragment, at most 100 cards a page.
     """
     pages = read_table(spark, tables_dir, "catalog_pages")
-    return ex.site_cards(pages, list(ex.RESOLVERS))
+    return ex.page_cards(pages, {site: site for site in ex.RESOLVERS})
 
 
 def site_listings(pages: DataFrame, site: str) -> DataFrame:
@@ -77,10 +77,13 @@ def extract_site(spark: SparkSession, tables_dir: str, site: str) -> DataFrame:
     """Extract one site's listings, write them as a snapshot with a summary sheet.
 
     Returns the kept listings as read back from the snapshot, with their
-    page and card position.
+    page and card position.  Nothing is written when no card is kept.
     """
     listings = site_listings(read_table(spark, tables_dir, "catalog_pages"), site)
-    kept = listings.where(F.col("status") == "ok").drop("status")
+    shared_dir(spark)
+    kept = listings.where(F.col("status") == "ok").drop("status").checkpoint(eager=True)
+    if kept.isEmpty():
+        return kept
     out = job_dir(spark, f"extract_{site}_listings")
     path = write_snapshot(kept, out, f"{site}_listings")
     written = read_snapshot(spark, path, kept.schema)
@@ -156,9 +159,12 @@ def extraction_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     shared_dir(spark)
     sites = list(ex.RESOLVERS)
     pages = read_table(spark, tables_dir, "catalog_pages").where(F.col("site").isin(sites))
-    cards = ex.site_cards(pages, sites).checkpoint(eager=True)
+    cards = ex.site_cards(pages, sites, limited=False).checkpoint(eager=True)
     resolved = None
-    for part in ex.resolve_all(cards, sites).values():
-        part = part.select("page_id", "status")
+    for site, part in ex.resolve_all(cards, sites).items():
+        limit = ex.SITE_MAX_CARDS.get(site)
+        status = F.col("status") if limit is None else F.when(
+            F.col("card_idx") >= limit, F.lit("over_limit")).otherwise(F.col("status"))
+        part = part.select("page_id", status.alias("status"))
         resolved = part if resolved is None else resolved.unionByName(part)
     return ex.extraction_audit(pages.select("page_id", "site"), resolved)

@@ -3,6 +3,8 @@ snapshot-partitioned store where reloading a snapshot replaces only it."""
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,15 +30,12 @@ def snapshot_rows(vacancies: DataFrame, snapshot: str | None = None) -> DataFram
 def store_snapshot(vacancies: DataFrame, store: str, snapshot: str) -> None:
     """Replace partition ``snapshot=<S>`` of the store with that snapshot's rows.
 
-    Dynamic partition overwrite touches only the partitions present in the
-    written data, so other snapshots stay as they are, and a rerun (or a
-    rerun after a failed attempt) leaves exactly one copy of the rows.
+    The partition's own folder is overwritten, so a snapshot without rows
+    empties it, other snapshots stay as they are, and a rerun (or a rerun after
+    a failed attempt) leaves exactly one copy of the rows.
     """
-    rows = vacancies.where(F.col("snapshot") == F.lit(snapshot)).select("snapshot", *VACANCY_COLUMNS)
-    (rows.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("snapshot")
-     .parquet(store))
+    rows = vacancies.where(F.col("snapshot") == F.lit(snapshot)).select(*VACANCY_COLUMNS)
+    rows.write.mode("overwrite").parquet(f"{store.rstrip('/')}/snapshot={quote(snapshot)}")
 
 
 def read_store_snapshot(spark: SparkSession, store: str, snapshot: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Continuous versions of the catalogue, page and salary jobs.
 
-Sources are folders of parquet files read as file streams in arrival order,
-one file per micro-batch.  Row outputs use the file sink, whose commit log
+Sources are parquet tables, each one file, a folder of part files, or files
+that arrive one by one, read as file streams in arrival order.  A micro-batch
+takes files up to a number of bytes.  Row outputs use the file sink, whose commit log
 makes each micro-batch land exactly once even when a batch is retried after a
 failure.  Running aggregates keep their state in the checkpoint (no
 watermark: late rows count in full, and the key sets -- platforms,
@@ -15,37 +16,35 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from vitrina.operators import catalog as cat
 from vitrina.operators import extract as ex
 from vitrina.operators.salaries import salary_value
 
-TIMEOUT_SECONDS = 3600
-
-
-# Files per micro-batch.  One keeps batches in strict arrival order; a
-# landing folder that receives many small files can raise it.
-FILES_PER_TRIGGER = 1
+# Input of a micro-batch.  Many small files go into one batch, so that a
+# stream keeps up with them; a batch takes at least one file.
+BYTES_PER_TRIGGER = 1 << 30
 
 
 def file_stream(spark: SparkSession, source_dir: str, pattern: str,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files of ``source_dir`` whose names match ``pattern``, oldest first."""
-    max_files_per_trigger = max_files_per_trigger or FILES_PER_TRIGGER
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(source_dir).schema
-    return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", pattern)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
+                bytes_per_trigger: int | None = None) -> DataFrame:
+    """Parquet tables of ``source_dir`` whose names match ``pattern``, oldest files first.
+
+    A table may be a single file or a folder of part files.
+    """
+    # A name without wildcards becomes a pattern for itself: the file source
+    # then accepts a single file as well as a folder.
+    path = f"{source_dir.rstrip('/')}/" + (pattern if "*" in pattern else f"{pattern[:-1]}[{pattern[-1]}]")
+    return (spark.readStream.schema(spark.read.parquet(path).schema)
+            .option("maxBytesPerTrigger", bytes_per_trigger or BYTES_PER_TRIGGER)
             .option("latestFirst", "false")
-            .parquet(source_dir))
+            .parquet(path))
 
 
-def _finish(query: StreamingQuery, timeout: int = TIMEOUT_SECONDS) -> None:
-    query.awaitTermination(timeout)
-    if query.isActive:
-        query.stop()
-    if query.exception() is not None:
-        raise query.exception()
+def _finish(query: StreamingQuery) -> None:
+    """Wait until all available input is processed; a failed query raises its error."""
+    query.awaitTermination()
 
 
 def _start_append(df: DataFrame, table_dir: str, checkpoint: str, partition_by: list[str] | None,
@@ -113,17 +112,26 @@ def salary_average(spark: SparkSession, source_dir: str, table_dir: str, checkpo
     _finish(_start_complete(agg, table_dir, checkpoint, once))
 
 
-EXTRACTED_SCHEMA = ("page_id bigint, site string, card_idx int, status string, name string, "
-                    "listing_price bigint, rating double, image string")
+def _site_listings(cards: DataFrame) -> DataFrame:
+    """Listings of all stores in one table: the common fields, then each store's own.
+
+    ``listing_price`` and ``image`` are the same for all stores; fields that a
+    store does not have are NULL.
+    """
+    out = None
+    for site, resolved in ex.resolve_all(cards, list(ex.RESOLVERS)).items():
+        price = "price_sell" if site == "wildberries" else "price"
+        image = {"avito": "img_url", "ozon": "img_ref"}.get(site, "img")
+        part = resolved.select("*", F.lit(site).alias("site"), F.col(price).alias("listing_price"),
+                               F.col(image).alias("image"))
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    first = ["page_id", "site", "card_idx", "status", "name", "listing_price", "rating", "image"]
+    return out.select(*first, *[c for c in out.columns if c not in first])
 
 
-def _common_listing(site: str, resolved: DataFrame) -> DataFrame:
-    price = "price_sell" if site == "wildberries" else "price"
-    image = {"avito": "img_url", "ozon": "img_ref"}.get(site, "img")
-    rating = F.col("rating") if "rating" in resolved.columns else F.lit(None).cast("double")
-    return resolved.select("page_id", F.lit(site).alias("site"), "card_idx", "status", "name",
-                           F.col(price).alias("listing_price"), rating.alias("rating"),
-                           F.col(image).alias("image"))
+def extracted_schema(spark: SparkSession) -> StructType:
+    """Columns of the table that ``extract_pages`` writes."""
+    return _site_listings(spark.createDataFrame([], ex.CARDS_SCHEMA)).schema
 
 
 def _extract_batch(table_dir: str):
@@ -132,12 +140,8 @@ def _extract_batch(table_dir: str):
         # Parse each page of the batch once; the card rows feed every store.
         cards = ex.site_cards(batch, sites).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            out = None
-            for site, resolved in ex.resolve_all(cards, sites).items():
-                part = _common_listing(site, resolved)
-                out = part if out is None else out.unionByName(part)
             # One folder per micro-batch: a retried batch replaces its own folder.
-            out.write.mode("overwrite").parquet(f"{table_dir}/batch={epoch_id}")
+            _site_listings(cards).write.mode("overwrite").parquet(f"{table_dir}/batch={epoch_id}")
         finally:
             cards.unpersist()
     return write
