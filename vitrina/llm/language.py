@@ -139,6 +139,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         kinds = (pa.string(), pa.float64(), pa.bool_())
         return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], RESULT)
 
+    # Spark would otherwise judge a text again for every filter on the result.
+    judge = judge.asNondeterministic()
     prepare_workers(docs)
     kept = without(docs, RESULT)
     return docs.select(*kept, judge("text").alias("judged_language")).select(*kept, "judged_language.*")
