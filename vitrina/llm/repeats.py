@@ -14,11 +14,17 @@ bytes at a time, orders the suffixes to a shallow depth; groups that still share
 a long prefix are ordered by a blind trie, which looks only at the bytes where
 its branches part.  From the two orders and their common prefix lengths follows
 for every start before an anchor whether the string there occurs again.
+
+The surroundings of a very common anchor are too many to sort in one task.  They
+are compared through hashes that Spark counts: a range of starts is settled as a
+whole when the bytes of all its strings occur again, given up when not even the
+bytes that they share do, and divided otherwise.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +42,12 @@ SHALLOW = 16
 #: Suffixes sorted together, apart from those of a single larger group.
 TOGETHER = 8_000
 
+#: Places of an anchor above which its surroundings are not sorted in one task.
+CROWDED = 2_000
+
+#: Parts that an undecided range of starts is divided into.
+PARTS = 8
+
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
@@ -248,6 +260,40 @@ def compare(contexts: DataFrame, length: int) -> DataFrame:
             .mapInArrow(run, "gram long, around long, ranges array<array<int>>"))
 
 
+def compare_crowded(contexts: DataFrame, length: int) -> DataFrame:
+    """The result of ``compare``, without gathering the surroundings of an anchor in one task."""
+    reach = length - GRAM
+    lo, hi = F.col("span.lo"), F.col("span.hi")
+    first = lambda name, n: F.substring(F.col(name), F.lit(1), n)
+    key = lambda before, after: F.xxhash64("gram", lo, hi, first("before", before), first("after", after))
+    open_spans = contexts.withColumn("spans", F.array(F.struct(F.lit(0).alias("lo"), F.lit(reach).alias("hi"))))
+    width, found = reach + 1, []
+    while width > 1:
+        width = -(-width // PARTS)
+        divided = F.flatten(F.transform("spans", lambda s: F.transform(
+            F.sequence(s["lo"], s["hi"], F.lit(width)),
+            lambda x: F.struct(x.alias("lo"), F.least(s["hi"], x + width - 1).alias("hi")))))
+        complete = (F.length("before") >= hi) & (F.length("after") >= reach - lo)
+        parts = settle(open_spans.withColumn("span", F.explode(divided))
+                       .filter((F.length("before") >= lo) & (F.length("after") >= reach - hi))
+                       .select("gram", "around", "span", F.when(F.col("often"), 2).otherwise(1).alias("weight"),
+                               key(lo, reach - hi).alias("core"), F.when(complete, key(hi, reach - lo)).alias("hull")))
+
+        def again(name: str) -> DataFrame:
+            return settle(parts.filter(F.col(name).isNotNull()).groupBy(name)
+                          .agg(F.sum("weight").alias("n"), F.min("around").alias("witness"))
+                          .filter("n > 1").drop("n"))
+
+        parts = settle(parts.join(again("core").drop("witness"), "core").join(again("hull"), "hull", "left")
+                       .select("gram", "around", "span", "witness"))
+        found.append(parts.filter("witness IS NOT NULL")
+                     .select("gram", "around", F.array(-hi, length - lo).alias("range")))
+        # One of the settled surroundings stays, as others may share some of its strings.
+        spans = parts.filter("witness IS NULL OR witness = around").groupBy("gram", "around").agg(F.collect_list("span").alias("spans"))
+        open_spans = contexts.join(spans, ["gram", "around"])
+    return reduce(DataFrame.union, found).groupBy("gram", "around").agg(F.collect_list("range").alias("ranges"))
+
+
 def merged(ranges: list[list[int]]) -> list[list[int]]:
     out: list[list[int]] = []
     for start, end in sorted(ranges):
@@ -288,8 +334,9 @@ def repeated_ranges(docs: DataFrame, length: int = 400) -> DataFrame:
     places = (texts.select("text_id", "copies", "n_bytes", F.explode(F.arrays_zip("at", "gram", "around")).alias("a"))
               .select("text_id", "copies", "n_bytes", "a.*"))
     grams = settle(places.groupBy("gram").agg(
-        F.sum("copies").alias("n"), (F.min("around") != F.max("around")).alias("varied"))
-        .filter("n > 1").select("gram", "varied"))
+        F.sum("copies").alias("n"), (F.min("around") != F.max("around")).alias("varied"),
+        (F.count("*") > CROWDED).alias("crowded"))
+        .filter("n > 1").select("gram", "varied", "crowded"))
     repeated = settle(places.join(grams, "gram"))
 
     # Where all surroundings of an anchor are equal, they are repeated as a whole.
@@ -298,16 +345,16 @@ def repeated_ranges(docs: DataFrame, length: int = 400) -> DataFrame:
              .filter(F.col("hi") - F.col("lo") >= length))
 
     # Elsewhere one example of each kind of surroundings is compared with the others.
-    varied = repeated.filter("varied").select("text_id", "copies", "at", "gram", "around")
-    examples = (varied.groupBy("gram", "around")
+    varied = repeated.filter("varied").select("text_id", "copies", "at", "gram", "around", "crowded")
+    examples = (varied.groupBy("gram", "around", "crowded")
                 .agg((F.sum("copies") > 1).alias("often"), F.min(F.struct("text_id", "at")).alias("example"))
-                .select("example.text_id", F.struct("example.at", "gram", "around", "often").alias("place"))
+                .select("example.text_id", F.struct("example.at", "gram", "around", "often", "crowded").alias("place"))
                 .groupBy("text_id").agg(F.collect_list("place").alias("places"))
                 .join(keys, "text_id").drop("text_id"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["gram", "around", "often", "before", "after"]
-        kind = pa.schema([("gram", pa.int64()), ("around", pa.int64()), ("often", pa.bool_()),
+        names = ["gram", "around", "often", "crowded", "before", "after"]
+        kind = pa.schema([("gram", pa.int64()), ("around", pa.int64()), ("often", pa.bool_()), ("crowded", pa.bool_()),
                           ("before", pa.binary()), ("after", pa.binary())])
         for batch in batches:
             for part in range(0, len(batch), 200):
@@ -316,14 +363,20 @@ def repeated_ranges(docs: DataFrame, length: int = 400) -> DataFrame:
                     text = row["text"].encode()
                     for p in row["places"]:
                         at = p["at"]
-                        rows.append((p["gram"], p["around"], p["often"], text[max(0, at - reach):at][::-1],
-                                     text[at + GRAM:at + length]))
+                        rows.append((p["gram"], p["around"], p["often"], p["crowded"],
+                                     text[max(0, at - reach):at][::-1], text[at + GRAM:at + length]))
                 yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in rows], kind)
 
     same = (docs["text_key"] == examples["text_key"]) & docs["doc_id"].eqNullSafe(examples["doc_id"])
     contexts = docs.join(examples, same).select("text", "places").mapInArrow(
-        cut, "gram long, around long, often boolean, before binary, after binary")
-    covered = settle(compare(contexts, length).filter(F.size("ranges") > 0))
+        cut, "gram long, around long, often boolean, crowded boolean, before binary, after binary")
+    if grams.filter("varied AND crowded").isEmpty():
+        covered = compare(contexts, length)
+    else:
+        contexts = settle(contexts)
+        covered = compare(contexts.filter("NOT crowded"), length).union(
+            compare_crowded(contexts.filter("crowded"), length))
+    covered = settle(covered.filter(F.size("ranges") > 0))
     differing = (varied.join(covered, ["gram", "around"])
                  .select("text_id", "at", F.explode("ranges").alias("r"))
                  .select("text_id", (F.col("at") + F.col("r")[0]).alias("lo"), (F.col("at") + F.col("r")[1]).alias("hi")))
