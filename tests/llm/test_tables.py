@@ -42,9 +42,10 @@ def ranked(found) -> dict[int, list[tuple]]:
     return out
 
 
-@pytest.mark.parametrize("block", [4096, 32])
-def test_products_equal_brute_force(spark, monkeypatch, block):
+@pytest.mark.parametrize("block, bands", [(4096, 256), (32, 256), (16, 3)])
+def test_products_equal_brute_force(spark, monkeypatch, block, bands):
     monkeypatch.setattr(inner_products, "BLOCK", block)
+    monkeypatch.setattr(inner_products, "BANDS", bands)
     rows = some_vectors(300)
     vectors = usable(rows)
     found = ranked(inner_products.top_products(spark.createDataFrame(rows, VECTORS), F.col("vec_id") % 10 == 0))

@@ -25,6 +25,9 @@ from vitrina.llm.common import prepare_workers, settle
 #: Vectors in a block.
 BLOCK = 4096
 
+#: Most bands of length; in a larger table, every band has more blocks.
+BANDS = 256
+
 #: Queries multiplied with a block at once.
 QUERIES = 512
 
@@ -121,7 +124,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame
         return usable_rows.selectExpr("vec_id AS query_id", "1 AS rank", "vec_id", "0L AS score")
     rotation = np.linalg.eigh(second_moments(usable_rows, width))[1][:, ::-1]
 
-    blocks = max(1, -(-count // BLOCK))
+    blocks = min(BANDS, -(-count // BLOCK))
     edges = blocks > 1 and usable_rows.approxQuantile("length", [i / blocks for i in range(1, blocks)], 0.1 / blocks)
     # Blocks are numbered from the shortest vectors; equal lengths are spread over parts of a block.
     place = F.lit(0)
@@ -144,11 +147,12 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame
 
     def visit(bands: list, asked: DataFrame) -> DataFrame:
         """Pair every query with all parts of the bands that can hold a better score."""
-        lists = F.array(*[F.struct(F.lit(r.band).alias("band"), F.lit(p).alias("part"), F.lit(r.longest).alias("longest"))
-                          for r in bands for p in range(parts[r.band])])
+        lists = F.array(*[F.struct(F.lit(r.band).alias("band"), F.lit(parts[r.band]).alias("parts"),
+                                   F.lit(r.longest).alias("longest")) for r in bands])
         reach = F.col("to_visit.longest") * F.col("query_length") * (1 + 1e-9) >= F.col("to_beat")
         return (asked.withColumn("to_visit", F.explode(lists)).filter(reach)
-                .select("query_id", "query", "to_beat", "to_visit.band", "to_visit.part"))
+                .select("query_id", "query", "to_beat", "to_visit.band",
+                        F.explode(F.sequence(F.lit(0), F.col("to_visit.parts") - 1)).alias("part")))
 
     sizes.sort(key=lambda r: -r.longest)
     lowest = -(2 ** 63)
