@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrina.session import shared_dir, ship_package
+from vitrina.session import job_dir, shared_dir, ship_package
 
 #: A word: anything between ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -29,6 +29,14 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """Like ``settle``, but as a compressed Parquet table: for large tables, and readers of a few columns."""
+    spark = df.sparkSession
+    folder = job_dir(spark, "steps")
+    df.write.option("compression", "zstd").parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def prepare_workers(df: DataFrame) -> None:
     """Let the Python workers of the session import this package."""
     ship_package(df.sparkSession)

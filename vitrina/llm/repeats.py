@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrina.llm.common import prepare_workers, settle
+from vitrina.llm.common import prepare_workers, written
 
 #: Bytes hashed at an anchor.
 GRAM = 100
@@ -39,11 +39,11 @@ GRAM = 100
 #: Bytes that the multikey quicksort looks at.
 SHALLOW = 16
 
-#: Suffixes sorted together, apart from those of a single larger group.
+#: Suffixes sorted together.
 TOGETHER = 8_000
 
 #: Places of an anchor above which its surroundings are not sorted in one task.
-CROWDED = 2_000
+CROWDED = 8_000
 
 #: Parts that an undecided range of starts is divided into.
 PARTS = 8
@@ -274,17 +274,17 @@ def compare_crowded(contexts: DataFrame, length: int) -> DataFrame:
             F.sequence(s["lo"], s["hi"], F.lit(width)),
             lambda x: F.struct(x.alias("lo"), F.least(s["hi"], x + width - 1).alias("hi")))))
         complete = (F.length("before") >= hi) & (F.length("after") >= reach - lo)
-        parts = settle(open_spans.withColumn("span", F.explode(divided))
+        parts = written(open_spans.withColumn("span", F.explode(divided))
                        .filter((F.length("before") >= lo) & (F.length("after") >= reach - hi))
                        .select("gram", "around", "span", F.when(F.col("often"), 2).otherwise(1).alias("weight"),
                                key(lo, reach - hi).alias("core"), F.when(complete, key(hi, reach - lo)).alias("hull")))
 
         def again(name: str) -> DataFrame:
-            return settle(parts.filter(F.col(name).isNotNull()).groupBy(name)
+            return written(parts.filter(F.col(name).isNotNull()).groupBy(name)
                           .agg(F.sum("weight").alias("n"), F.min("around").alias("witness"))
                           .filter("n > 1").drop("n"))
 
-        parts = settle(parts.join(again("core").drop("witness"), "core").join(again("hull"), "hull", "left")
+        parts = written(parts.join(again("core").drop("witness"), "core").join(again("hull"), "hull", "left")
                        .select("gram", "around", "span", "witness"))
         found.append(parts.filter("witness IS NOT NULL")
                      .select("gram", "around", F.array(-hi, length - lo).alias("range")))
@@ -326,18 +326,18 @@ def repeated_ranges(docs: DataFrame, length: int = 400) -> DataFrame:
               .mapInArrow(mark, "text_key binary, doc_id long, n_bytes int, at array<int>, gram array<long>, "
                                 "around array<long>"))
     # Copies of a text are marked alike: keep one and their number.
-    texts = settle(marked.groupBy("text_key").agg(
+    texts = written(marked.groupBy("text_key").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("n_bytes").alias("n_bytes"),
         F.first("at").alias("at"), F.first("gram").alias("gram"), F.first("around").alias("around"))
-    ).withColumn("text_id", F.monotonically_increasing_id())
+        .withColumn("text_id", F.monotonically_increasing_id()))
     keys = texts.select("text_id", "text_key", "doc_id")
     places = (texts.select("text_id", "copies", "n_bytes", F.explode(F.arrays_zip("at", "gram", "around")).alias("a"))
               .select("text_id", "copies", "n_bytes", "a.*"))
-    grams = settle(places.groupBy("gram").agg(
+    grams = written(places.groupBy("gram").agg(
         F.sum("copies").alias("n"), (F.min("around") != F.max("around")).alias("varied"),
         (F.count("*") > CROWDED).alias("crowded"))
         .filter("n > 1").select("gram", "varied", "crowded"))
-    repeated = settle(places.join(grams, "gram"))
+    repeated = written(places.join(grams, "gram"))
 
     # Where all surroundings of an anchor are equal, they are repeated as a whole.
     start, end = F.greatest(F.lit(0), F.col("at") - reach), F.least("n_bytes", F.col("at") + length)
@@ -373,10 +373,10 @@ def repeated_ranges(docs: DataFrame, length: int = 400) -> DataFrame:
     if grams.filter("varied AND crowded").isEmpty():
         covered = compare(contexts, length)
     else:
-        contexts = settle(contexts)
+        contexts = written(contexts)
         covered = compare(contexts.filter("NOT crowded"), length).union(
             compare_crowded(contexts.filter("crowded"), length))
-    covered = settle(covered.filter(F.size("ranges") > 0))
+    covered = written(covered.filter(F.size("ranges") > 0))
     differing = (varied.join(covered, ["gram", "around"])
                  .select("text_id", "at", F.explode("ranges").alias("r"))
                  .select("text_id", (F.col("at") + F.col("r")[0]).alias("lo"), (F.col("at") + F.col("r")[1]).alias("hi")))
@@ -398,7 +398,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     prepare_workers(docs)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.withColumn("text_key", F.unhex(F.md5("text")))
-    ranges = settle(repeated_ranges(texts, length))
+    ranges = written(repeated_ranges(texts, length))
 
     def trim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
