@@ -42,8 +42,9 @@ SHALLOW = 16
 #: Suffixes sorted together.
 TOGETHER = 8_000
 
-#: Places of an anchor above which its surroundings are not sorted in one task.
-CROWDED = 8_000
+#: Places of an anchor above which its surroundings are not sorted in one task: sorting moves
+#: fewer bytes than counting hashes, and takes about 5 KB of a task's memory for each place.
+CROWDED = 50_000
 
 #: Parts that an undecided range of starts is divided into.
 PARTS = 8
