@@ -292,7 +292,9 @@ def compare_crowded(contexts: DataFrame, length: int) -> DataFrame:
         # One of the settled surroundings stays, as others may share some of its strings.
         spans = parts.filter("witness IS NULL OR witness = around").groupBy("gram", "around").agg(F.collect_list("span").alias("spans"))
         open_spans = contexts.join(spans, ["gram", "around"])
-    return reduce(DataFrame.union, found).groupBy("gram", "around").agg(F.collect_list("range").alias("ranges"))
+    # All ranges of an anchor hold its gram, so together they are one range.
+    return reduce(DataFrame.union, found).groupBy("gram", "around").agg(
+        F.array(F.array(F.min(F.col("range")[0]), F.max(F.col("range")[1]))).alias("ranges"))
 
 
 def merged(ranges: list[list[int]]) -> list[list[int]]:
