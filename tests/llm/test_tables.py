@@ -79,6 +79,15 @@ def test_neighbours_reach_recall_and_order_ties(spark, monkeypatch):
     assert [k for k, _ in found[1510]] == [3, *copies[:4]]
 
 
+def test_recall_with_many_more_lists_than_the_beam(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST", 20)  # 512 lists
+    vectors = neighbours.unit(np.random.default_rng(1).normal(size=(10_000, 64)))
+    rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, vector array<double>")
+    found = ranked(neighbours.nearest_neighbours(rows, F.col("vec_id") % 200 == 0))
+    best = {q: set(np.argsort(-(vectors @ vectors[q]))[1:6].tolist()) for q in range(0, 10_000, 200)}
+    assert sum(len(b & {k for k, _ in found[q]}) for q, b in best.items()) / (5 * len(best)) >= 0.9
+
+
 def test_searches_of_few_vectors(spark):
     none = spark.createDataFrame([], VECTORS)
     two = spark.createDataFrame([(0, [1.0, 2.0], ""), (1, [2.0, 4.0], "")], VECTORS)

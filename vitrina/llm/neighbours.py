@@ -4,13 +4,15 @@ A bounded sample of the vectors is cut into halves of equal size until the
 pieces are small; their means are the centroids.  Every vector goes to the
 posting list of its nearest centroid, and to those of other centroids that are
 nearly as near, so a neighbour across a border is still found.  A graph over the
-centroids, held in memory, finds the nearest ones; a query visits the lists whose
-centroid is not much farther than the nearest.  Vectors in the visited lists are
-compared exactly.
+centroids, held in memory, finds the nearest ones.  A query visits all lists whose
+centroid is not much farther than the nearest, however many those are: its search
+of the graph widens to all centroids.  Vectors in the visited lists are compared
+exactly.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,9 +36,12 @@ LONGEST = 8000
 #: A vector joins, and a query visits, lists up to so many times the nearest distance.
 JOIN, VISIT = 1.05, 1.35
 
-#: Links of each centroid in the graph, and centroids kept while searching it.
+#: Links of each centroid in the graph, and centroids kept while placing a vector.
 LINKS, BEAM = 12, 48
 
+#: Queries compared with a list at once.
+QUERIES = 512
+
 
 def unit(vectors: np.ndarray) -> np.ndarray:
     largest = np.abs(vectors).max(axis=1, keepdims=True)
@@ -95,7 +100,7 @@ class CentroidGraph:
             before = beam
 
     def lists(self, vectors: np.ndarray, ratio: float) -> list[list[int]]:
-        """Lists up to ``ratio`` times as far as the nearest."""
+        """Lists found up to ``ratio`` times as far as the nearest; for ratios that few lists meet."""
         out: list[list[int]] = []
         for at in range(0, len(vectors), 256):
             found, distance = self.nearest(unit(vectors[at:at + 256]))
@@ -103,6 +108,19 @@ class CentroidGraph:
             out += [f[n].tolist() for f, n in zip(found, near)]
         return out
 
+    def all_lists(self, vectors: np.ndarray, ratio: float) -> list[list[int]]:
+        """Every list up to ``ratio`` times as far as the nearest.
+
+        A beam wide enough for them would follow links to most centroids, so
+        all are compared at once.
+        """
+        out: list[list[int]] = []
+        for at in range(0, len(vectors), 256):
+            distance = np.sqrt(np.maximum(0, 2 - 2 * unit(vectors[at:at + 256]) @ self.centroids.T))
+            near = distance <= ratio * distance.min(axis=1, keepdims=True) + 1e-9
+            out += [np.flatnonzero(n).tolist() for n in near]
+        return out
+
 
 def cosines(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
     """Cosine of every row with the query; equal rows get equal numbers."""
@@ -113,11 +131,13 @@ def cosines(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
 def search_list(vectors: pd.DataFrame, queries: pd.DataFrame, k: int, width: int) -> pd.DataFrame:
     """Each query's ``k`` nearest vectors of a list."""
     found = []
-    if len(vectors) and len(queries):
-        rows, ids = matrix(vectors["vector"], width), vectors["vec_id"].to_numpy()
-        asked = matrix(queries["query"], width)
-        close = unit(rows) @ unit(asked).T
-        for q, query_id in enumerate(queries["query_id"]):
+    rows, ids = matrix(vectors["vector"], width), vectors["vec_id"].to_numpy()
+    directions = unit(rows) if len(rows) else rows
+    for at in range(0, len(queries) if len(rows) else 0, QUERIES):
+        part = queries.iloc[at:at + QUERIES]
+        asked = matrix(part["query"], width)
+        close = directions @ unit(asked).T
+        for q, query_id in enumerate(part["query_id"]):
             close[ids == query_id, q] = -np.inf
             # Rounding differs between ways to multiply: take all that may be among the best, then measure.
             edge = np.partition(close[:, q], -k)[-k] if len(ids) > k else -2.0
@@ -149,18 +169,18 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, sample:
     lists = min(MOST_LISTS, max(1, count // LIST))
     graph = CentroidGraph.build(balanced_centroids(unit(matrix(chosen, width)), lists))
 
-    def assigned(ratio: float):
+    def assigned(search: Callable[[np.ndarray, float], list[list[int]]], ratio: float) -> Column:
         @F.arrow_udf("array<int>")
         def lists_of(arrays: pa.Array) -> pa.Array:
-            return pa.array(graph.lists(matrix(arrays.to_pandas(), width), ratio), pa.list_(pa.int32()))
+            return pa.array(search(matrix(arrays.to_pandas(), width), ratio), pa.list_(pa.int32()))
 
         return lists_of("vector")
 
-    posted = settle(rows.withColumn("list", F.explode(assigned(JOIN))))
+    posted = settle(rows.withColumn("list", F.explode(assigned(graph.lists, JOIN))))
     sizes = posted.groupBy("list").count().withColumn("parts", F.ceil(F.col("count") / LONGEST).cast("int"))
     sizes = settle(sizes.select("list", "parts"))
     posted = posted.join(sizes, "list").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts").cast("int"))
-    queries = (rows.filter(is_query).withColumn("list", F.explode(assigned(VISIT))).join(sizes, "list")
+    queries = (rows.filter(is_query).withColumn("list", F.explode(assigned(graph.all_lists, VISIT))).join(sizes, "list")
                .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
                .select("list", "part", F.col("vec_id").alias("query_id"), F.col("vector").alias("query")))
 
