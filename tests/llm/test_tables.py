@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from vitrina.llm import inner_products, mixing, neighbours, warc
+from vitrina.llm import inner_products, jobs, mixing, neighbours, warc
 
 VECTORS = "vec_id long, vector array<double>, extra string"
 
@@ -79,6 +79,13 @@ def test_neighbours_reach_recall_and_order_ties(spark, monkeypatch):
     assert [k for k, _ in found[1510]] == [3, *copies[:4]]
 
 
+def test_products_leave_out_embeddings_that_are_not_finite(spark, tmp_path):
+    rows = [(0, [1.0, 2.0]), (1, [3.0, 1.0]), (2, [math.nan, 9.0]), (3, [math.inf, 1.0]), (4, [-math.inf, 1.0]),
+            (5, [None, 9.0]), (6, None), (100, [math.nan, 1.0])]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    assert ranked(jobs.largest_products(spark, str(tmp_path))) == {0: [(1, 5 * 1024 ** 2)]}
+
+
 def test_recall_with_many_more_lists_than_the_beam(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "LIST", 20)  # 512 lists
     vectors = neighbours.unit(np.random.default_rng(1).normal(size=(10_000, 64)))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.llm.common import word_count
-from vitrina.llm.inner_products import top_products
+from vitrina.llm.inner_products import top_products, usable
 from vitrina.llm.language import fit_languages, identify
 from vitrina.llm.mixing import mix
 from vitrina.llm.neighbours import nearest_neighbours
@@ -94,7 +94,8 @@ def web_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def largest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten largest inner products of every hundredth embedding with all others, in whole numbers."""
-    vectors = read_table(spark, tables_dir, "embeddings").select(
+    # As whole numbers, NaN and infinity would pass for finite.
+    vectors = read_table(spark, tables_dir, "embeddings").filter(usable(F.col("embedding"))).select(
         "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024).cast("double")).alias("vector"))
     return top_products(vectors, F.col("vec_id") % 100 == 0, k=10)
 
