@@ -6,10 +6,10 @@ randomness tests adds strings of other shapes.  For each long unbroken string it
 infers the encoding (the smallest alphabet that holds it) and tests its
 characters for uniform use (chi-squared), for the number of runs above and below
 the middle of the alphabet, and for correlation between neighbours.  A string
-that no test rejects is compared with ordinary writing of the same length: how
-likely would characters drawn like the document's own repeat as rarely?  The
-false-discovery rate of a document's findings is held at a fixed level, so a
-short string needs clearer evidence than a long one would give.
+that no test rejects is compared with ordinary writing, which uses letters like
+the rest of the document and seldom changes between upper case, lower case and
+digits: how likely would it look as random?  The false-discovery rate among the
+strings compared is held at a fixed level in each document.
 """
 
 from __future__ import annotations
@@ -45,6 +45,10 @@ ALPHABETS = (DIGITS + "abcdef", DIGITS + "ABCDEF", UPPER + "234567", DIGITS + UP
 LETTERS = (8.2, 1.5, 2.8, 4.3, 12.7, 2.2, 2.0, 6.1, 7.0, 0.15, 0.77, 4.0, 2.4,
            6.7, 7.5, 1.9, 0.095, 6.0, 6.3, 9.1, 2.8, 0.98, 2.4, 0.15, 2.0, 0.074)
 
+#: Chance in ordinary long strings, such as paths and names in code, that a lower-case letter,
+#: an upper-case letter, a digit or another character (rows) is followed by one of each (columns).
+FOLLOWS = np.array([[0.80, 0.10, 0.03, 0.07], [0.40, 0.50, 0.04, 0.06], [0.10, 0.05, 0.70, 0.15], [0.55, 0.20, 0.20, 0.05]])
+
 #: A string is random unless a test rejects that at this level.
 REJECT = 0.01
 
@@ -87,40 +91,51 @@ def randomness(places: np.ndarray, size: int) -> float:
     return 3 * min(uniform, runs_p, serial)
 
 
-def ordinary(places: np.ndarray, shares: np.ndarray) -> float:
-    """Chance that as many characters drawn with ``shares`` have as few equal pairs."""
-    n = len(places)
-    counts = np.bincount(places, minlength=len(shares))
-    equal = float((counts * (counts - 1)).sum()) / 2
-    two, three = float((shares ** 2).sum()), float((shares ** 3).sum())
-    pairs = n * (n - 1) / 2
-    var = pairs * (two - two ** 2 + 2 * (n - 2) * (three - two ** 2))
-    return erfc((pairs * two - equal) / sqrt(2 * var)) / 2 if var > 0 else 1.0
+def kinds_of(token: str) -> np.ndarray:
+    """0 for a lower-case letter, 1 for an upper-case one, 2 for a digit, 3 for another character."""
+    return np.array([0 if c.islower() else 1 if c.isupper() else 2 if c.isdigit() else 3 for c in token])
+
+
+def ordinary(token: str, size: int, letters: np.ndarray) -> float:
+    """Bound on the chance that ordinary writing looks as random as ``token``.
+
+    It is the likelihood of the token as ordinary writing, with ``letters`` as the
+    shares of a to z, over that as random characters of an alphabet of ``size``.
+    By Markov's inequality, ordinary writing falls below a ratio with at most that
+    chance; the number of alphabets pays for the choice among them.
+    """
+    kinds = kinds_of(token)
+    own = np.array([letters[ord(c) - ord("a")] if c.isalpha() else 0.1 if c.isdigit() else 0.25 for c in token.lower()])
+    likelihood = np.log(own).sum() + np.log(FOLLOWS[kinds[:-1], kinds[1:]]).sum() + np.log(0.25)
+    return float(np.exp(min(0.0, likelihood + len(token) * np.log(size) + np.log(len(ALPHABETS)))))
 
 
 def random_spans(text: str) -> list[tuple[str, int, int]]:
     """Strings of a text that pass the battery, at the set false-discovery rate."""
     found = [(m.start(), m.end(), m.group().rstrip("=")) for m in CANDIDATE.finditer(text)]
-    found = [f for f in found if not f[2].isdigit()]  # plain numbers are not secrets
-    if not found:
+    passed = []
+    for start, end, token in found:
+        if not token.isdigit():  # plain numbers are not secrets
+            alphabet = next(a for a in ALPHABETS if set(token) <= set(a))
+            if randomness(np.array([alphabet.index(c) for c in token]), len(alphabet)) >= REJECT:
+                passed.append((start, end, token, len(alphabet)))
+    if not passed:
         return []
-    use = np.bincount(np.frombuffer(text.encode("ascii", "ignore"), np.uint8), minlength=128).astype(float)
+    use = letter_counts(text) + LETTERS
     for _, _, token in found:
-        use -= np.bincount(np.frombuffer(token.encode(), np.uint8), minlength=128)
-    use[ord("a"):ord("z") + 1] += LETTERS
-    use += 0.05
-    chances = []
-    for start, end, token in found:
-        alphabet = next(a for a in ALPHABETS if set(token) <= set(a))
-        places = np.array([alphabet.index(c) for c in token])
-        shares = use[[ord(c) for c in alphabet]]
-        passed = randomness(places, len(alphabet)) >= REJECT
-        chances.append((ordinary(places, shares / shares.sum()) if passed else 1.0, start, end))
-    chances.sort()
+        use -= letter_counts(token)
+    use = np.maximum(use, 0.05)
+    chances = sorted((ordinary(token, size, use / use.sum()), start, end) for start, end, token, size in passed)
     good = [k for k, (p, _, _) in enumerate(chances, 1) if p <= FALSE_DISCOVERIES * k / len(chances)]
     return [("random", start, end) for _, start, end in chances[:max(good, default=0)]]
 
 
+def letter_counts(text: str) -> np.ndarray:
+    """How often each letter from a to z occurs, in either case."""
+    counts = np.bincount(np.frombuffer(text.encode("ascii", "ignore"), np.uint8), minlength=128)
+    return (counts[ord("a"):ord("z") + 1] + counts[ord("A"):ord("Z") + 1]).astype(float)
+
+
 def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
     """All findings as (kind, start, end) in code points, by start and then kind."""
     if not text:
