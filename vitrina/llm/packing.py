@@ -11,8 +11,11 @@ either side.  Only the last sequence can need padding.
 from __future__ import annotations
 
 import base64
+import json
+import os
 import re
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import accumulate
 
 import numpy as np
@@ -20,6 +23,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from vitrina.llm.common import prepare_workers, settle
 
@@ -36,9 +40,9 @@ PIECE_SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens lo
 class Encoder:
     """Token ids of texts by a byte-level BPE vocabulary, given as a file of ranks.
 
-    Names of special tokens inside a text are ordinary text.  Texts without two
-    white-space characters in a row are split by a simpler, faster pattern that
-    gives the same pieces.
+    The tokenizers file of the same name, beside it, has the added tokens; it
+    encodes the texts that contain one.  Texts without two white-space characters
+    in a row are split by a simpler, faster pattern that gives the same pieces.
     """
 
     DOUBLE = re.compile(r"\s\s")
@@ -49,9 +53,19 @@ class Encoder:
         self.exact, self.simple = (
             tiktoken.Encoding(name, pat_str=SPLIT + spaces, mergeable_ranks=ranks, special_tokens={})
             for name, spaces in (("exact", SPACES), ("simple", r"\s+")))
-        self.kind = np.dtype("<u2" if len(ranks) <= 1 << 16 else "<u4")
+        self.whole_path = os.path.splitext(path)[0] + ".json"
+        with open(self.whole_path, encoding="utf-8") as whole:
+            added = {token["content"]: token["id"] for token in json.load(whole)["added_tokens"]}
+        self.added = re.compile("|".join(map(re.escape, added)) or r"(?!)")
+        self.kind = np.dtype("<u2" if max([*ranks.values(), *added.values()]) < 1 << 16 else "<u4")
+
+    @cached_property
+    def whole(self) -> Tokenizer:
+        return Tokenizer.from_file(self.whole_path)
 
     def encode(self, text: str) -> np.ndarray:
+        if self.added.search(text):
+            return np.array(self.whole.encode(text, add_special_tokens=False).ids, self.kind)
         chosen = self.exact if self.DOUBLE.search(text) else self.simple
         return np.array(chosen.encode_ordinary(text), self.kind)
 
@@ -80,7 +94,8 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
 def pack(docs: DataFrame, tokenizer: str, length: int = 1024, end_id: int = 0) -> DataFrame:
     """Cut the concatenated tokens of ``docs`` into sequences of ``length``.
 
-    ``docs`` needs doc_id and text; other columns are ignored.  A NULL or empty
+    ``docs`` needs doc_id and text; other columns are ignored.  ``tokenizer`` is a
+    file of ranks with the tokenizers file (.json) beside it.  A NULL or empty
     text is just the end token.  Returns one row per piece of a document:
     doc_id, start (its document's tokens before it), length, ids (little-endian
     unsigned 32-bit), doc_tokens, sequence_id, offset (in the sequence) and
