@@ -18,8 +18,14 @@ from vitrina.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Write the identified language into ``lang`` and drop texts that have none (no letter, or NULL)."""
-    found = language.identify(docs, language.fit_languages(docs))
+    """Write the identified language into ``lang`` and drop texts that have none (no letter, or NULL).
+
+    Without any labelled text to learn from, ``lang`` stays as it is.
+    """
+    model = language.fit_languages(docs)
+    if not model.languages:
+        return language.with_letters(docs)
+    found = language.identify(docs, model)
     return (found.filter(F.col("lang_pred") != language.UNDETERMINED)
             .withColumn("lang", F.col("lang_pred")).select(docs.columns))
 

@@ -86,6 +86,13 @@ def test_products_leave_out_embeddings_that_are_not_finite(spark, tmp_path):
     assert ranked(jobs.largest_products(spark, str(tmp_path))) == {0: [(1, 5 * 1024 ** 2)]}
 
 
+def test_unlabelled_documents_stay_in_the_corpus(spark):
+    rows = [(1, "some words", None), (2, None, None), (3, "12 !", None), (4, "", None), (5, "é", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.identify_language(spark, docs, "")
+    assert sorted(map(tuple, kept.collect())) == [rows[0], rows[4]]
+
+
 def test_recall_with_many_more_lists_than_the_beam(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "LIST", 20)  # 512 lists
     vectors = neighbours.unit(np.random.default_rng(1).normal(size=(10_000, 64)))

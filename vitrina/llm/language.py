@@ -126,6 +126,17 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     return LanguageModel.fit(languages, counts)
 
 
+def with_letters(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text has a letter."""
+
+    @F.arrow_udf("boolean")
+    def lettered(texts: pa.Array) -> pa.Array:
+        return pa.array([has_letter(t.as_py()) for t in texts], pa.bool_())
+
+    prepare_workers(docs)
+    return docs.filter(lettered("text"))
+
+
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add lang_pred, score (0 to 1) and ambiguous to ``docs``, judging by the text alone.
 
