@@ -7,12 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrina.llm.centroids import LARGEST, cluster_vectors
 from vitrina.llm.common import word_count
+from vitrina.llm.contamination import find_items
 from vitrina.llm.inner_products import top_products, usable
 from vitrina.llm.language import fit_languages, identify
 from vitrina.llm.mixing import mix
 from vitrina.llm.neighbours import nearest_neighbours
 from vitrina.llm.packing import pack
+from vitrina.llm.periods import find_runs
 from vitrina.llm.pitman_yor import fit, score
 from vitrina.llm.repeats import remove_repeats
 from vitrina.llm.secrets import find_secrets
@@ -112,3 +115,41 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     pieces = pack(read_table(spark, tables_dir, "documents"), tokenizer_file(), length=1024, end_id=0)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset", "padded_length")
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that belong to passages of benchmark items, and a digest of these items."""
+    found = find_items(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"), F.size("near_items").cast("long").alias("n_near_items"))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight clusters of the embeddings in whole numbers, with each vector's distance to its centroid."""
+    # As whole numbers, NaN and infinity would pass for finite.
+    whole = lambda x: F.floor(F.greatest(F.least(x.cast("double") * 1024, F.lit(float(LARGEST))), F.lit(-float(LARGEST))))
+    vectors = read_table(spark, tables_dir, "embeddings").filter(usable(F.col("embedding"))).select(
+        "vec_id", F.transform("embedding", whole).alias("vector"))
+    found = cluster_vectors(vectors, k=8, rounds=10, dimensions=64, seed=3)
+    digests = spark.createDataFrame(list(enumerate(found.centroids)), "cluster int, centroid array<long>").select(
+        "cluster", F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+    inertia = found.vectors.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = inertia.agg(F.sum("cluster_inertia").alias("inertia"))
+    about = F.broadcast(digests.join(inertia, "cluster").crossJoin(total))  # a row for each centroid
+    return found.vectors.join(about, "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """The longest periodic run of every document, and digests of all its runs and of the text without repetitions."""
+    line = lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("shorter"))))
+    found = find_runs(docs.select("doc_id", "text")).withColumn("longest", longest)
+    start, length, period = -F.col("longest.before"), F.col("longest.length"), -F.col("longest.shorter")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"), length.alias("length"),
+        period.alias("period"), F.expr("1000 * longest.length div -longest.shorter").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
