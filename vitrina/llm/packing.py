@@ -41,11 +41,13 @@ class Encoder:
     """Token ids of texts by a byte-level BPE vocabulary, given as a file of ranks.
 
     The tokenizers file of the same name, beside it, has the added tokens; it
-    encodes the texts that contain one.  Texts without two white-space characters
-    in a row are split by a simpler, faster pattern that gives the same pieces.
+    encodes the texts that contain one, and those with very long white space, on
+    which the faster encoder's pattern runs out of stack.  Texts without two
+    white-space characters in a row are split by a simpler, faster pattern that
+    gives the same pieces.
     """
 
-    DOUBLE = re.compile(r"\s\s")
+    DOUBLE, LONG = re.compile(r"\s\s"), re.compile(r"\s{5000}")
 
     def __init__(self, path: str) -> None:
         with open(path, "rb") as lines:
@@ -64,9 +66,10 @@ class Encoder:
         return Tokenizer.from_file(self.whole_path)
 
     def encode(self, text: str) -> np.ndarray:
-        if self.added.search(text):
+        double = self.DOUBLE.search(text)
+        if self.added.search(text) or (double and self.LONG.search(text)):
             return np.array(self.whole.encode(text, add_special_tokens=False).ids, self.kind)
-        chosen = self.exact if self.DOUBLE.search(text) else self.simple
+        chosen = self.exact if double else self.simple
         return np.array(chosen.encode_ordinary(text), self.kind)
 
 

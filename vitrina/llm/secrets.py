@@ -173,7 +173,10 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by a placeholder."""
+    """``docs`` with every secret in ``text`` replaced by a placeholder.
+
+    NULL and empty texts stay as they are; every row is masked by itself.
+    """
 
     @F.arrow_udf("string")
     def masked(texts: pa.Array) -> pa.Array:

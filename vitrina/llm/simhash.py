@@ -212,9 +212,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, most: int = 3, crowded: i
     Two fingerprints link when at most ``most`` bits differ; groups are closed
     under links.  Returns doc_id, fingerprint (16 hexadecimal digits) and
     component_id, the smallest doc_id of the group.  Texts without words have
-    fingerprint zero and link like any other.  Rows with the same doc_id count
-    as one document; a NULL doc_id takes no part and has a NULL component_id.
-    Other columns are ignored.
+    fingerprint zero and link like any other.  Every row is judged by its own text,
+    also if others share its doc_id; a NULL doc_id takes no part and has a NULL
+    component_id.  Other columns are ignored.
     """
     prints = settle(fingerprints(docs, shingle))
     nodes = settle(prints.groupBy(F.col("fingerprint").alias("code")).agg(F.min("doc_id").alias("node")))
@@ -224,3 +224,28 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, most: int = 3, crowded: i
     return prints.join(labels, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"))
+
+
+def drop_near_duplicates(docs: DataFrame, shingle: int = 3, most: int = 3) -> DataFrame:
+    """One row of every group of near duplicates among the rows of ``docs`` (doc_id, text).
+
+    Rows are grouped by their texts alone, as in ``near_duplicates``.  The row with
+    the smallest doc_id stays, one without a doc_id only if all are; the rest is
+    decided by digests of the row, so that reruns agree.  NULL, empty and wordless
+    texts form one group.  All columns are kept as they are.
+    """
+    prepare_workers(docs)
+
+    @F.arrow_udf("bigint")
+    def code(texts: pa.Array) -> pa.Array:
+        return pa.array(np.array([fingerprint(t.as_py(), shingle) for t in texts], np.uint64).view(np.int64))
+
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.md5(F.coalesce("text", F.lit(""))).alias("text"),
+                   F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]).alias("others"))
+    prints = settle(docs.select(row.alias("row"), code("text").alias("code")).groupBy("code").agg(F.min("row").alias("row")))
+    groups = connected_components(near_links(prints.select("code", F.col("code").alias("node")), most))
+    first = settle(prints.join(groups, F.col("code") == F.col("node"), "left")
+                   .groupBy(F.coalesce("component", "code")).agg(F.min("row").alias("row")).select("row"))
+    kept = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), row.alias("row")).join(
+        first, "row", "left_semi").dropDuplicates(["row"])
+    return kept.select(*[F.col("doc")[c].alias(c) for c in docs.columns])
