@@ -8,52 +8,71 @@ of the documents table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.llm import language, mixing, packing, secrets, simhash
+from vitrina.llm.common import word_count
 from vitrina.llm.jobs import SOURCE_WEIGHTS, tokenizer_file
 from vitrina.session import job_dir
 from vitrina.tables import read_table
 
 
+def whole_rows(docs: DataFrame) -> Column:
+    """All columns of ``docs`` in one, so that none clashes with what a step adds."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Write the identified language into ``lang`` and drop texts that have none (no letter, or NULL).
 
-    Without any labelled text to learn from, ``lang`` stays as it is.
+    Without any labelled text to learn from, ``lang`` stays as it is.  Repeated
+    rows are judged alike; an empty table stays empty.
     """
     model = language.fit_languages(docs)
     if not model.languages:
         return language.with_letters(docs)
-    found = language.identify(docs, model)
-    return (found.filter(F.col("lang_pred") != language.UNDETERMINED)
-            .withColumn("lang", F.col("lang_pred")).select(docs.columns))
+    found = language.identify(docs.select(whole_rows(docs), "text"), model).filter(
+        F.col("lang_pred") != language.UNDETERMINED)
+    return found.select(*[(F.col("lang_pred") if c == "lang" else F.col("document")[c]).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each near-duplicate group.
+    """Keep one document of each group of near duplicates: that with the smallest doc_id.
 
-    Of rows that share a doc_id one stays; rows without a doc_id all stay.
+    Every row is judged by its own text, so a text stays even if its doc_id is
+    used twice.  Texts without words, NULL included, form one group.
     """
-    groups = simhash.near_duplicates(docs, shingle=3, most=3)
-    first = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return (docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-            .union(docs.filter("doc_id IS NULL")).select(docs.columns))
+    return simhash.drop_near_duplicates(docs, shingle=3, most=3)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder; the documents stay."""
+    """Replace every secret by a placeholder and count ``n_chars`` anew.
+
+    All documents stay; NULL and empty texts stay as they are, repeated rows are masked alike.
+    """
     masked = secrets.mask_secrets(docs)
     return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources reach their target weights."""
-    return mixing.repeat_documents(mixing.mix(docs, SOURCE_WEIGHTS)).select(docs.columns)
+    """Repeat or leave out documents so that the sources reach their target weights.
+
+    A NULL source is one of its own.  NULL and empty texts have no words to take
+    and are left out; repeated rows are separate documents.
+    """
+    # Documents are drawn by id and text, so that reruns agree even where an id is used twice.
+    sized = docs.select(whole_rows(docs), F.xxhash64("doc_id", "text").alias("doc_id"), "source",
+                        word_count(F.col("text")).alias("words"))
+    mixed = mixing.repeat_documents(mixing.mix(sized, SOURCE_WEIGHTS, size=F.col("words")))
+    return mixed.select(*[F.col("document")[c].alias(c) for c in docs.columns])
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut the documents' tokens into sequences of 1,024."""
+    """Cut the documents' tokens into sequences of 1,024.
+
+    A NULL or empty text gives its end token only; repeated rows are packed separately.
+    """
     return packing.pack(docs, tokenizer_file(), length=1024, end_id=0)
 
 

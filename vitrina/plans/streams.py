@@ -82,5 +82,5 @@ def stream_extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listings extracted from newly saved pages, each page once."""
     table, ck = stream_paths(spark, "extract_pages", tables_dir)
     landing.extract_pages(spark, tables_dir, table, ck, pattern="catalog_pages.parquet")
-    return (spark.read.schema(landing.extracted_schema(spark).add("batch", "bigint")).parquet(table)
+    return (spark.read.schema(landing.extracted_schema(spark).add("batch", "long")).parquet(table)
             .drop("batch").where(F.col("status") == "ok"))
