@@ -4,6 +4,7 @@ registry numbers and the audit.  Page markup here is made up for the tests."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 import re
 
 import pytest
@@ -209,3 +210,17 @@ def test_cards_past_the_limit_are_found_but_not_extracted(spark, scratch):
     total = page_jobs.extraction_audit(spark, folder).where("page_id IS NULL").first()
     assert (total["cards_found"], total["kept"], total["over_limit"]) == (150, 100, 50)
     assert page_jobs.extract_dns_listings(spark, folder).count() == 0
+
+
+def test_listings_and_records_match_one_to_one(spark):
+    schema = "page_id long, name string, price long"
+    listings = [(1, "A\u00a0 b ", 5), (1, "A b", 5), (1, "A b", 6), (1, None, None), (2, "x", 1), (2, "X", 1), (3, "no records", 1)]
+    records = [(1, " A b", 5), (1, "A b", 5), (1, "A\nb", 5), (1, "", 0), (2, "x", 1), (2, "x", 1), (4, "no listing", 1)]
+    found = ex.record_matches(spark.createDataFrame(listings, schema), spark.createDataFrame(records, schema))
+    assert {r.page_id: (r.records, r.extracted, r.matched) for r in found.collect()} == {1: (4, 4, 3), 2: (2, 2, 1), 4: (1, 0, 0)}
+
+
+def test_extraction_agrees_with_landed_records(spark, data_root):
+    found = {r.site: r for r in page_jobs.extraction_accuracy(spark, os.path.join(data_root, "sf0.1")).collect()}
+    assert set(found) == {"avito", "dns", "ozon", "wildberries", "citilink"}
+    assert all(r.share >= 0.75 and r.extracted >= 100 for r in found.values())

@@ -13,6 +13,7 @@ from pyspark.sql.window import Window
 
 from tests.oracle import assert_matches_sql
 from vitrina.plans import catalog, pages, salaries, streams
+from vitrina.sources.versions import read_version
 from vitrina.streaming import landing
 from vitrina.tables import read_table
 
@@ -77,7 +78,7 @@ def test_running_counts_keep_state_across_restarts(spark, odd, scratch):
         _write(*f)
     landing.salary_average(spark, source, table, ck, once=True)
     landing.salary_average(spark, source, table, ck)
-    assert_matches_sql(spark.read.parquet(table).select("snapshot", "values_counted", "average_salary"),
+    assert_matches_sql(read_version(spark, table).select("snapshot", "values_counted", "average_salary"),
                        salaries.AVERAGE_SALARY_SQL, odd)
 
 
@@ -118,3 +119,9 @@ def test_streams_read_a_table_stored_as_a_folder(spark, odd, scratch):
         read_table(spark, odd, name).repartition(9).write.parquet(f"{folder}/{name}.parquet")
     assert_matches_sql(streams.stream_land_listings(spark, folder), catalog.UNIFIED_CATALOG_SQL, odd)
     assert_matches_sql(streams.stream_salary_average(spark, folder), salaries.AVERAGE_SALARY_SQL, odd)
+
+
+def test_extraction_job_returns_kept_listings_of_every_run(spark, sf0001):
+    first, again = (sorted(map(repr, streams.stream_extract_pages(spark, sf0001).collect())) for _ in range(2))
+    total = pages.extraction_audit(spark, sf0001).where(F.col("page_id").isNull()).first()
+    assert first == again and len(first) == total["kept"]

@@ -206,17 +206,29 @@ def first_present(field: str, count: int) -> Column:
     return F.coalesce(*[alt(field, i) for i in range(count)])
 
 
+def _screening(min_chars: int | None, url_token: str | None, check_captcha: bool) -> dict[str, Column]:
+    """The checks of :func:`screen_pages`; one that is switched off never fires."""
+    never = F.lit(False)
+    return {
+        "has_captcha": F.coalesce(F.lower("html").contains("captcha"), never) if check_captcha else never,
+        "too_short": F.coalesce(F.length("html"), F.lit(0)) < min_chars if min_chars is not None else never,
+        "off_catalog": F.coalesce(~F.lower("url").contains(url_token), F.lit(True)) if url_token is not None else never,
+    }
+
+
 def screen_pages(pages: DataFrame, min_chars: int | None = 10_000, url_token: str | None = "catalog",
                  check_captcha: bool = True) -> DataFrame:
     """Flag unusable captures: captcha text, too short, url outside the catalogue."""
-    html = F.col("html")
-    chars = F.coalesce(F.length(html), F.lit(0)).cast("bigint")
-    captcha = F.coalesce(F.lower(html).contains("captcha"), F.lit(False)) if check_captcha else F.lit(False)
-    short = chars < min_chars if min_chars is not None else F.lit(False)
-    off = ~F.lower(F.col("url")).contains(url_token) if url_token is not None else F.lit(False)
-    return pages.select("page_id", "site", chars.alias("html_chars"), captcha.alias("has_captcha"),
-                        short.alias("too_short"), F.coalesce(off, F.lit(True)).alias("off_catalog"),
-                        (html.isNotNull() & ~captcha & ~short & ~F.coalesce(off, F.lit(True))).alias("usable"))
+    checks = _screening(min_chars, url_token, check_captcha)
+    flags = [check.alias(name) for name, check in checks.items()]
+    return pages.select("page_id", "site", F.coalesce(F.length("html"), F.lit(0)).cast("bigint").alias("html_chars"),
+                        *flags, (F.col("html").isNotNull() & ~F.greatest(*checks.values())).alias("usable"))
+
+
+def usable_pages(pages: DataFrame, min_chars: int | None = 10_000, url_token: str | None = "catalog",
+                 check_captcha: bool = True) -> DataFrame:
+    """The captures that :func:`screen_pages` flags as usable."""
+    return pages.where(F.col("html").isNotNull() & ~F.greatest(*_screening(min_chars, url_token, check_captcha).values()))
 
 
 def _status(keep: Column) -> Column:
@@ -309,6 +321,23 @@ RESOLVERS = {"avito": resolve_avito, "dns": resolve_dns, "ozon": resolve_ozon,
              "wildberries": resolve_wildberries, "citilink": resolve_citilink}
 
 
+def all_listings(cards: DataFrame) -> DataFrame:
+    """Listings of all stores in one table: the common fields, then each store's own.
+
+    ``listing_price`` and ``image`` are the same for all stores; fields that a
+    store does not have are NULL.
+    """
+    out = None
+    for site, resolved in resolve_all(cards, list(RESOLVERS)).items():
+        price = "price_sell" if site == "wildberries" else "price"
+        image = {"avito": "img_url", "ozon": "img_ref"}.get(site, "img")
+        part = resolved.select("*", F.lit(site).alias("site"), F.col(price).alias("listing_price"),
+                               F.col(image).alias("image"))
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    first = ["page_id", "site", "card_idx", "status", "name", "listing_price", "rating", "image"]
+    return out.select(*first, *[c for c in out.columns if c not in first])
+
+
 def procurement_numbers(pages: DataFrame) -> DataFrame:
     """Registry numbers of procurement entries: ``page_id, entry_idx, reg_number``."""
     cards = page_cards(pages.where(F.col("site") == "procurement"), {"procurement": "procurement"})
@@ -318,6 +347,24 @@ def procurement_numbers(pages: DataFrame) -> DataFrame:
                     F.regexp_extract(href, "regNumber=([^&]*)", 1).alias("reg_number")))
 
 
+def record_matches(listings: DataFrame, records: DataFrame) -> DataFrame:
+    """Per page with records: ``records``, ``extracted`` listings, and how many of both match one to one.
+
+    Both tables have ``page_id, name, price``.  A listing matches a record of its page
+    with the same price and, but for white space, the same name.  Equal rows are
+    counted instead of paired, so a page that repeats one card many times costs
+    no more than others.
+    """
+    name = F.trim(F.regexp_replace(F.coalesce("name", F.lit("")), r"(?U)\s+", " "))
+    rows = [df.select("page_id", name.alias("name"), F.coalesce("price", F.lit(0)).cast("bigint").alias("price"),
+                      F.lit(extracted).alias("extracted")) for df, extracted in ((listings, 1), (records, 0))]
+    alike = rows[0].union(rows[1]).groupBy("page_id", "name", "price").agg(
+        F.sum("extracted").alias("extracted"), F.count_if(F.col("extracted") == 0).alias("records"))
+    return (alike.groupBy("page_id").agg(F.sum("records").alias("records"), F.sum("extracted").alias("extracted"),
+                                         F.sum(F.least("records", "extracted")).alias("matched"))
+            .where("records > 0"))
+
+
 def extraction_audit(pages: DataFrame, resolved: DataFrame) -> DataFrame:
     """Cards found, kept, skipped, failed and past the store's limit per page, plus a total row (``page_id`` NULL).
 

@@ -154,17 +154,19 @@ def salary_bands(vacancies: DataFrame, start: int = BAND_START, width: int = BAN
                  by: Iterable[str] = ("snapshot",)) -> DataFrame:
     """Bands with their count and ``(id, name)`` members, empty bands with 0 and [].
 
-    The bands are laid out from their counts alone; the members are joined to
-    them afterwards.  A band's member list grows with the data; for very large
-    snapshots use :func:`salary_band_counts` or :func:`band_memberships` instead.
+    One pass over the vacancies gathers counts and members.  A band's member list
+    grows with the data; for very large snapshots use :func:`salary_band_counts`
+    or :func:`band_memberships` instead.
     """
     by = list(by)
-    members = (band_memberships(vacancies, start, width, by).groupBy(*by, "band_low")
-               .agg(F.collect_list(F.struct("id", "name")).alias("members")))
     empty = F.array().cast("array<struct<id:string,name:string>>")
-    bands = salary_band_counts(vacancies, start, width, by)
-    return (bands.join(members, [*by, "band_low"], "left")
-            .select(*by, "band_low", "range", "count", F.coalesce("members", empty).alias("members")))
+    if vacancies.isEmpty():
+        full = _default_bands(vacancies, start, width, by).withColumn("members", empty)
+    else:
+        members = (band_memberships(vacancies, start, width, by).groupBy(*by, "band_low")
+                   .agg(F.count(F.lit(1)).alias("count"), F.collect_list(F.struct("id", "name")).alias("members")))
+        full = fill_band_gaps(members, {"count": F.lit(0).cast("bigint"), "members": empty}, start, width, by)
+    return full.select(*by, "band_low", _band_range(width).alias("range"), "count", "members")
 
 
 def salary_by_area_group(vacancies: DataFrame, area_groups: DataFrame,

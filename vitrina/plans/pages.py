@@ -54,8 +54,7 @@ def crop_result_fragments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product cards of every page of the five stores, with raw field candidates.
 
-    Each store's settings apply, as in its extraction job: ozon pages are
-    read from their results fragment, at most 100 cards a page.
+    The whole page is read, and every card of it.
     """
     pages = read_table(spark, tables_dir, "catalog_pages")
     return ex.page_cards(pages, {site: site for site in ex.RESOLVERS})
@@ -168,3 +167,21 @@ def extraction_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         part = part.select("page_id", status.alias("status"))
         resolved = part if resolved is None else resolved.unionByName(part)
     return ex.extraction_audit(pages.select("page_id", "site"), resolved)
+
+
+def extraction_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store, how many extracted listings agree with the records landed from the same capture.
+
+    Only pages with landed records count.  Every page is parsed once; the pages
+    themselves are neither joined nor shuffled.
+    """
+    sites = list(ex.RESOLVERS)
+    pages = read_table(spark, tables_dir, "catalog_pages").where(F.col("site").isin(sites))
+    shared_dir(spark)
+    listings = ex.all_listings(ex.site_cards(pages, sites).checkpoint()).where("status = 'ok'")
+    matches = ex.record_matches(listings.select("page_id", "name", F.col("listing_price").alias("price")),
+                                read_table(spark, tables_dir, "capture_records"))
+    total = lambda column: F.sum(column).cast("bigint").alias(column)
+    return (matches.join(pages.select("page_id", "site"), "page_id").groupBy("site")
+            .agg(F.count(F.lit(1)).alias("pages"), total("records"), total("extracted"), total("matched"))
+            .withColumn("share", F.try_divide(F.col("matched").cast("double"), F.col("extracted"))))

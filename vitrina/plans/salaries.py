@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from vitrina.operators import reshape
 from vitrina.operators import salaries as sal
+from vitrina.operators.vacancies import snapshot_changes
 from vitrina.session import job_dir, shared_dir
 from vitrina.sources.sinks import SNAPSHOT_OPTIONS, read_snapshot, write_snapshot
 from vitrina.sources.vacancies import read_store_snapshot, snapshot_rows, store_snapshot
@@ -243,3 +244,32 @@ def salary_by_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
     vacancies = read_table(spark, tables_dir, "vacancies").where(F.col("salary").isNotNull())
     return sal.average_salary(vacancies.withColumn("currency", F.col("salary.currency")),
                               by=["snapshot", "currency"])
+
+
+VACANCY_CHANGES_SQL = """
+WITH v AS (
+  SELECT snapshot, try_strptime(snapshot, '%d-%m-%Y') AS day, id,
+         {'from': salary."from", 'to': salary."to", 'currency': salary.currency, 'gross': salary.gross} AS salary
+  FROM vacancies WHERE regexp_full_match(snapshot, '[0-9]{2}-[0-9]{2}-[0-9]{4}')
+), s AS (
+  SELECT snapshot, lag(snapshot) OVER (ORDER BY day) AS previous_snapshot
+  FROM (SELECT DISTINCT snapshot, day FROM v WHERE day IS NOT NULL)
+), p AS (
+  SELECT snapshot, id, list_sort(list(DISTINCT salary)) AS salaries FROM v WHERE day IS NOT NULL GROUP BY snapshot, id
+), now AS (
+  SELECT s.snapshot, s.previous_snapshot, p.id, p.salaries FROM s JOIN p USING (snapshot)
+  WHERE s.previous_snapshot IS NOT NULL
+), old AS (
+  SELECT s.snapshot, s.previous_snapshot, p.id, p.salaries FROM s JOIN p ON p.snapshot = s.previous_snapshot
+)
+SELECT coalesce(now.snapshot, old.snapshot) AS snapshot,
+       coalesce(now.previous_snapshot, old.previous_snapshot) AS previous_snapshot, coalesce(now.id, old.id) AS id,
+       CASE WHEN old.id IS NULL THEN 'opened' WHEN now.id IS NULL THEN 'closed' ELSE 'salary' END AS change
+FROM now FULL JOIN old ON now.snapshot = old.snapshot AND now.id = old.id
+WHERE old.id IS NULL OR now.id IS NULL OR now.salaries <> old.salaries
+"""
+
+
+def vacancy_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vacancies that opened, closed or changed their salary between successive snapshots."""
+    return snapshot_changes(read_table(spark, tables_dir, "vacancies"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from vitrina import __version__
 from vitrina.plans.catalog import CLASSIFY_CATALOG_SQL
 from vitrina.session import shared_dir
+from vitrina.sources.versions import read_version
 from vitrina.streaming import landing
 
 LANDED_SCHEMA = ("file_name string, folder string, position int, item_id string, "
@@ -61,7 +62,7 @@ def stream_segment_distribution(spark: SparkSession, tables_dir: str) -> DataFra
     """Running segment counts per platform of the landing catalogue."""
     table, ck = stream_paths(spark, "segment_counts", tables_dir)
     landing.segment_counts(spark, tables_dir, table, ck, pattern="listings.parquet")
-    return spark.read.parquet(table).select("platform", "predicted_segment", "count")
+    return read_version(spark, table).select("platform", "predicted_segment", "count")
 
 
 def stream_screen_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,7 +76,7 @@ def stream_salary_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average salary per snapshot kept current as vacancy documents land."""
     table, ck = stream_paths(spark, "salary_average", tables_dir)
     landing.salary_average(spark, tables_dir, table, ck, pattern="vacancies.parquet")
-    return spark.read.parquet(table).select("snapshot", "values_counted", "average_salary")
+    return read_version(spark, table).select("snapshot", "values_counted", "average_salary")
 
 
 def stream_extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

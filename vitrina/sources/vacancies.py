@@ -43,3 +43,27 @@ def read_store_snapshot(spark: SparkSession, store: str, snapshot: str) -> DataF
     stored = spark.read.schema(STORE_SCHEMA).parquet(store)
     return (stored.where(F.col("snapshot") == F.lit(snapshot))
             .select(F.col("snapshot").cast("string").alias("snapshot"), *VACANCY_COLUMNS))
+
+
+CRAWL_SCHEMA = ("response_id bigint, item_pos int, vacancy struct<id:string,name:string,"
+                "salary:struct<`from`:bigint,`to`:bigint,currency:string,gross:boolean>,area:struct<id:string,name:string>,"
+                "employer:struct<id:string,name:string>,published_at:timestamp_ntz>, snapshot string")
+
+
+def store_crawl(responses: DataFrame, store: str) -> None:
+    """Store the items of search responses under the date on which each was fetched (``DD-MM-YYYY``, UTC).
+
+    One write replaces the snapshots of these responses, and no others.  A response
+    without items keeps a row without ``vacancy``, so that a crawl which finds
+    nothing replaces an earlier one as well.  A rebalanced write gives each snapshot
+    files of even size, however large it is.
+    """
+    rows = responses.select("response_id", F.date_format("fetched_at", "dd-MM-yyyy").alias("snapshot"),
+                            F.posexplode_outer("items").alias("item_pos", "vacancy"))
+    (rows.hint("rebalance", "snapshot").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("snapshot").parquet(store))
+
+
+def read_crawl(spark: SparkSession, store: str) -> DataFrame:
+    """All stored rows of :func:`store_crawl`."""
+    return spark.read.schema(CRAWL_SCHEMA).parquet(store)

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from vitrina.operators import catalog as cat
 from vitrina.operators import extract as ex
 from vitrina.operators.salaries import salary_value
+from vitrina.sources.versions import write_version
 
 # Input of a micro-batch.  Many small files go into one batch, so that a
 # stream keeps up with them; a batch takes at least one file.
@@ -82,8 +83,9 @@ def screen_captures(spark: SparkSession, source_dir: str, table_dir: str, checkp
 
 
 def _rewrite(table_dir: str):
+    """Replace the small table of running totals; a failure while writing leaves the last one."""
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(table_dir)
+        write_version(batch.coalesce(1), table_dir)
     return write
 
 
@@ -112,26 +114,9 @@ def salary_average(spark: SparkSession, source_dir: str, table_dir: str, checkpo
     _finish(_start_complete(agg, table_dir, checkpoint, once))
 
 
-def _site_listings(cards: DataFrame) -> DataFrame:
-    """Listings of all stores in one table: the common fields, then each store's own.
-
-    ``listing_price`` and ``image`` are the same for all stores; fields that a
-    store does not have are NULL.
-    """
-    out = None
-    for site, resolved in ex.resolve_all(cards, list(ex.RESOLVERS)).items():
-        price = "price_sell" if site == "wildberries" else "price"
-        image = {"avito": "img_url", "ozon": "img_ref"}.get(site, "img")
-        part = resolved.select("*", F.lit(site).alias("site"), F.col(price).alias("listing_price"),
-                               F.col(image).alias("image"))
-        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
-    first = ["page_id", "site", "card_idx", "status", "name", "listing_price", "rating", "image"]
-    return out.select(*first, *[c for c in out.columns if c not in first])
-
-
 def extracted_schema(spark: SparkSession) -> StructType:
     """Columns of the table that ``extract_pages`` writes."""
-    return _site_listings(spark.createDataFrame([], ex.CARDS_SCHEMA)).schema
+    return ex.all_listings(spark.createDataFrame([], ex.CARDS_SCHEMA)).schema
 
 
 def _extract_batch(table_dir: str):
@@ -141,7 +126,7 @@ def _extract_batch(table_dir: str):
         cards = ex.site_cards(batch, sites).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             # One folder per micro-batch: a retried batch replaces its own folder.
-            _site_listings(cards).write.mode("overwrite").parquet(f"{table_dir}/batch={epoch_id}")
+            ex.all_listings(cards).write.mode("overwrite").parquet(f"{table_dir}/batch={epoch_id}")
         finally:
             cards.unpersist()
     return write
