@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import bisect
+import datetime as dt
+import math
 import os
 
 import pytest
@@ -9,9 +12,11 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches_sql
 from vitrina.operators.catalog import unified_catalog
+from vitrina.operators.prices import shop_prices
 from vitrina.operators.vacancies import snapshot_changes
-from vitrina.plans import salaries, upkeep
+from vitrina.plans import prices, salaries, upkeep
 from vitrina.sources.catalog_store import merge_records, read_current
+from vitrina.sources.summaries import read_summaries, store_summaries, trailing_statistics
 from vitrina.sources.vacancies import read_crawl, store_crawl
 from vitrina.tables import read_table
 
@@ -20,6 +25,8 @@ from vitrina.tables import read_table
 @pytest.mark.parametrize("job, sql", [
     (upkeep.merge_current_catalog, upkeep.MERGE_CURRENT_CATALOG_SQL),
     (salaries.vacancy_changes, salaries.VACANCY_CHANGES_SQL),
+    (prices.compare_shop_prices, prices.COMPARE_SHOP_PRICES_SQL),
+    (prices.check_discount_claims, prices.CHECK_DISCOUNT_CLAIMS_SQL),
     (upkeep.report_vacancy_crawl, upkeep.REPORT_VACANCY_CRAWL_SQL),
 ], ids=lambda x: getattr(x, "__name__", ""))
 def test_job_matches_sql(spark, request, tables, job, sql):
@@ -106,3 +113,35 @@ def test_a_crawl_replaces_its_own_snapshots_only(spark, scratch):
                         ("06-01-2027", 4, "")]
     store_crawl(responses((5, "2027-01-04 09:00:00", [])), scratch)  # finds nothing any more
     assert [r for r in read_crawl(spark, scratch).where("snapshot = '04-01-2027'").collect() if r.vacancy] == []
+
+
+def test_period_statistics_are_close_and_days_load_separately(spark, odd, scratch):
+    rows = unified_catalog(read_table(spark, odd, "listings")).where("platform IS NOT NULL").select(
+        "platform", "item_id", "scraped_at", "listing_price", F.to_date("scraped_at").alias("day"))
+    middle = rows.agg(F.percentile(F.unix_date("day"), 0.5)).first()[0]
+    for part in (F.unix_date("day") > middle, F.unix_date("day") <= middle, F.unix_date("day") > middle):
+        store_summaries(rows.where(part), scratch)
+    found = {(r.platform, r.day): r for r in trailing_statistics(read_summaries(spark, scratch)).collect()}
+    table = rows.toPandas()
+    assert set(found) == set(zip(table["platform"], table["day"]))
+    for (platform, day), r in found.items():
+        own = table[(table["platform"] == platform) & (table["day"] <= day) & (table["day"] > day - dt.timedelta(30))]
+        prices = sorted(own["listing_price"][own["listing_price"] > 0])
+        assert (r.listings, r.priced) == (len(own), len(prices))
+        assert abs(r.distinct_items - own["item_id"].nunique()) <= 0.05 * own["item_id"].nunique()
+        for q, value in ((0.25, r.q25), (0.5, r["median"]), (0.75, r.q75)):
+            if not prices:
+                assert value is None
+                continue
+            place, slack = math.ceil(q * len(prices)), 0.02 * len(prices)
+            assert bisect.bisect_left(prices, value) + 1 <= place + slack and bisect.bisect_right(prices, value) >= place - slack
+
+
+def test_names_of_one_product_meet(spark):
+    rows = [("avito", "Ноутбук  ASUS, X-15!", 90, "2027-01-01"), ("ozon", "x 15 asus ноутбук (ноутбук)", 80, "2027-01-01"),
+            ("ozon", "X15 asus", 1, "2027-01-01"), ("ozon", "asus 15 X ноутбук", 85, "2027-01-02"), ("ozon", "asus 15 X ноутбук", 99, "2027-01-02"),
+            ("dns", "asus 15 x ноутбук", 0, "2027-01-02"), ("dns", "...", 5, "2027-01-01"), ("avito", "...", 5, "2027-01-01"),
+            (None, "asus 15 x ноутбук", 1, "2027-01-02"), ("dns", None, 1, "2027-01-02")]
+    table = spark.createDataFrame(rows, "platform string, name string, listing_price bigint, scraped_at string")
+    found = shop_prices(table.withColumn("scraped_at", F.to_timestamp_ntz("scraped_at"))).collect()
+    assert [tuple(r) for r in found] == [("15 asus x ноутбук", 2, "ozon", 85, 90)]

@@ -19,6 +19,7 @@ from vitrina.plans.sql import PLATFORM_CASE
 from vitrina.session import job_dir, shared_dir
 from vitrina.sources.catalog_store import merge_records, read_current
 from vitrina.sources.sinks import SNAPSHOT_OPTIONS
+from vitrina.sources.summaries import read_summaries, store_summaries, trailing_statistics
 from vitrina.sources.vacancies import read_crawl, store_crawl
 from vitrina.sources.versions import has_version, read_version, write_version
 from vitrina.tables import read_table
@@ -133,3 +134,13 @@ def report_vacancy_crawl(spark: SparkSession, tables_dir: str, store: str | None
     (salary_band_counts(vacancies).write.options(**SNAPSHOT_OPTIONS).partitionBy("snapshot")
      .json(f"{job_dir(spark, 'report_vacancy_crawl')}/salary_bands"))
     return crawl_report(items)
+
+
+def catalog_period_summary(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Price quartiles and distinct items per platform for the 30 days up to each scrape day.
+
+    The listings are summed up by day in a small store; the periods come from there alone.
+    """
+    store = store or store_of(spark, "catalog_summaries", tables_dir)
+    store_summaries(unified_catalog(read_table(spark, tables_dir, "listings")), store)
+    return trailing_statistics(read_summaries(spark, store))
