@@ -85,6 +85,12 @@ def segment_distribution(classified: DataFrame, segment_col: str = "predicted_se
     by = list(by)
     counts = classified.groupBy(*by, F.col(segment_col).alias("segment")).agg(
         F.count(F.lit(1)).alias("count"))
+    return segment_shares(counts, by)
+
+
+def segment_shares(counts: DataFrame, by: Iterable[str] = ()) -> DataFrame:
+    """Add the percent to counts per segment, and order them."""
+    by = list(by)
     total = F.sum("count").over(Window.partitionBy(*by))
     return (counts
             .withColumn("percent", round_half_even(F.col("count") * 100.0 / total, 1))

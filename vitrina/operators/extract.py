@@ -54,9 +54,16 @@ def _field_values(card: H.Node, alternatives: tuple) -> list[str | None]:
     return values
 
 
-def cards_of_page(html: str, spec: SiteSpec, max_cards: int | None = None) -> list[tuple]:
-    """``(card_idx, card_rule, {field: [values]})`` for each card of one page."""
+def cards_of_page(html: str, spec: SiteSpec, max_cards: int | None = None, container: str | None = None) -> list[tuple]:
+    """``(card_idx, card_rule, {field: [values]})`` for each card of one page.
+
+    With ``container`` only cards inside the first element of that class count.
+    """
     root = H.parse(html)
+    if container is not None:
+        root = H.find(root, H.Sel(cls=container))
+        if root is None:
+            return []
     for rule_idx, rule in enumerate(spec.cards):
         found = H.find_all(root, rule.sel)
         if rule.ancestor is not None:
@@ -87,12 +94,7 @@ def _cards_task(site_specs: dict, max_cards: dict, crop: dict):
                 if spec is None or html is None:
                     continue
                 try:
-                    if site in crop:
-                        node = H.find(H.parse(html), H.Sel(cls=crop[site]))
-                        if node is None:
-                            continue
-                        html = H.inner_markup(html, node)
-                    cards = cards_of_page(html, spec, max_cards.get(site))
+                    cards = cards_of_page(html, spec, max_cards.get(site), crop.get(site))
                 except Exception as exc:  # a malformed page must not fail the job
                     out["page_id"].append(page_id)
                     out["site"].append(site)

@@ -6,11 +6,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.functions.numeric import exact_sum, floor_div
 from vitrina.functions.platforms import folders_of, listing_price
+from vitrina.functions.rules import SEGMENTS
 from vitrina.functions.text import discount_from_text, first_number, metro_from_location
 from vitrina.operators import catalog as cat
 from vitrina.plans.sql import PLATFORM_CASE, SCANNED_IN, confidence_case, segment_case
@@ -77,28 +78,35 @@ FROM t
 """
 
 
+def write_classified(classified: DataFrame, out_dir: str, run_ts: datetime | None = None) -> tuple[str, DataFrame] | None:
+    """Write classified rows as a snapshot and their segment distribution as its report.
+
+    The segments are counted while the rows are written, so the source is read
+    once.  Returns the snapshot's path and the distribution, or None (writing
+    nothing) without any rows.
+    """
+    if classified.isEmpty():
+        return None
+    seen = Observation()
+    counts = [F.count_if(F.col("predicted_segment") == segment).alias(segment) for segment in SEGMENTS]
+    snapshot = write_snapshot(classified.observe(seen, *counts), out_dir, "classified", run_ts)
+    counted = classified.sparkSession.createDataFrame(
+        [(segment, count) for segment, count in seen.get.items() if count], "segment string, count bigint")
+    distribution = cat.segment_shares(counted)
+    write_report({"segments": distribution}, f"{snapshot}_report", single_file={"segments"})
+    return snapshot, distribution
+
+
 def run_classification(spark: SparkSession, listings: DataFrame, out_dir: str,
                        run_ts: datetime | None = None) -> tuple[DataFrame, DataFrame] | None:
     """The main job: classify the scanned folders, write the snapshot and its report.
 
-    Returns the classified rows and the segment distribution as read back
-    from what was written, or None (writing nothing) when no rows are found.
+    Returns the classified rows as read back from what was written and the
+    segment distribution, or None (writing nothing) when no rows are found.
     Returning the written snapshot cuts the lineage to the source scan.
     """
-    spark_ = listings.sparkSession
-    classified = cat.classify_by_rules(listings)
-    if classified.isEmpty():
-        return None
-    snapshot = write_snapshot(classified, out_dir, "classified", run_ts)
-    written = read_snapshot(spark_, snapshot, CLASSIFIED_SCHEMA)
-    report = f"{snapshot}_report"
-    # The report re-reads only folder, name and price from the columnar
-    # source, which is cheaper than parsing the JSON snapshot again.
-    write_report({"segments": cat.segment_distribution(classified)}, report, single_file={"segments"})
-    distribution = (spark_.read.schema(DISTRIBUTION_SCHEMA).option("header", "true")
-                    .csv(f"{report}/segments")
-                    .orderBy(F.col("count").desc(), F.col("segment")))
-    return written, distribution
+    written = write_classified(cat.classify_by_rules(listings), out_dir, run_ts)
+    return written and (read_snapshot(spark, written[0], CLASSIFIED_SCHEMA), written[1])
 
 
 def _empty(spark: SparkSession, schema: str) -> DataFrame:

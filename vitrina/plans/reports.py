@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.functions.platforms import PLATFORMS, folders_of, listing_price
@@ -233,11 +233,8 @@ def export_report_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
         "rating_summary": rating_summary(spark, tables_dir),
         "kpis": catalog_kpis(spark, tables_dir),
     }
-    paths = write_report(sheets, out, single_file={"price_summary", "rating_summary", "kpis"})
-    parts = [spark.read.option("header", "true").option("multiLine", "true").csv(p).select(F.lit(name).alias("sheet"),
-                                                               F.lit(p).alias("path"))
-             for name, p in paths.items()]
-    union = parts[0]
-    for more in parts[1:]:
-        union = union.unionByName(more)
-    return union.groupBy("sheet", "path").agg(F.count(F.lit(1)).alias("rows"))
+    seen = {name: Observation() for name in sheets}  # rows are counted while they are written
+    counted = {name: sheet.observe(seen[name], F.count(F.lit(1)).alias("rows")) for name, sheet in sheets.items()}
+    paths = write_report(counted, out, single_file={"price_summary", "rating_summary", "kpis"})
+    return spark.createDataFrame([(name, path, seen[name].get.get("rows", 0)) for name, path in paths.items()],
+                                 "sheet string, path string, rows bigint")
