@@ -58,3 +58,16 @@ def test_inner_markup_of_unclosed_container():
     html = '<b>x<div class="r"><i>1</i><div class="r">2</div>'
     node = H.find(H.parse(html), H.Sel(cls="r"))
     assert H.inner_markup(html, node) == '<i>1</i><div class="r">2</div>'
+
+
+def test_quotes_comments_and_bare_values():
+    root = H.parse('<!-- <p>no</p> --><a title="1 > 0" href=x/y/>in</a><b data-x=\'"\'>"q" < 5</b><i class=A/>after')
+    a, b, i = H.descendants(root)
+    assert (a.attrs, H.tight_text(a)) == ({"title": "1 > 0", "href": "x/y/"}, "in")
+    assert (b.attrs, b.children) == ({"data-x": '"'}, ['"q" < 5'])
+    assert i.classes == ["A/"] and H.parse("<P CLASS='a  b'/>x").children[1] == "x"
+
+
+def test_template_text_and_unclosed_script():
+    root = H.parse("<template>t<b>kept</b></template><p>x<script>if (a < b) { '<p>y</p>'")
+    assert H.tight_text(root) == "keptx" and [n.tag for n in H.descendants(root)] == ["template", "b", "p", "script"]

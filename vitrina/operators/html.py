@@ -2,30 +2,40 @@
 
 Saved pages are rarely well-formed (unclosed ``<p>`` and ``<b>``, ``</p>``
 inside scripts), so they cannot go through Spark's XML functions.  This module
-builds a lenient tree with the standard library's ``html.parser`` and answers
-the few selector questions the site specs ask.  It is a per-row helper only:
-everything after the raw candidate values -- choosing fallbacks, cleaning,
+reads the markup once into flat lists, the elements and the texts in document
+order, and answers the few selector questions the site specs ask from them: the
+descendants of an element are the elements that follow it.  Attributes and
+texts are decoded only where a selector looks at them.  It is a per-row helper
+only: everything after the raw candidate values -- choosing fallbacks, cleaning,
 filtering, counting -- happens in Spark expressions.
 
-Tree rules: void elements never open; an end tag closes the nearest open
-element of that name (and everything opened inside it) or is ignored;
-script and style content, and comments, give no text; consecutive text
-between two markup events (say ``a < b``, which the tokenizer reports in
-three pieces) is one string.
+Markup rules: void elements never open; an end tag closes the nearest open
+element of that name (and everything opened inside it) or is ignored; script and
+style content, and comments, give no text; text between two pieces of markup is
+one string, whatever ``<`` it holds.
 """
 
 from __future__ import annotations
 
 import html as _html
-import html.parser as _hp
 import re
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html.entities import html5 as _ENTITIES
-from html.parser import HTMLParser
 
 VOID = frozenset("area base br col embed hr img input keygen link meta param source track wbr".split())
 RAW_TEXT = frozenset(("script", "style", "template"))
 
+#: A tag, comment or declaration.  Quotes only hide a ``>`` behind an equals sign.
+_MARKUP = re.compile(r"""<(?:
+    (?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+) [^>=]*+ (?:= \s*+ (?:"[^"]*"|'[^']*')?+ [^>=]*+)*+ >
+  | !--.*?-->
+  | [!?/][^>]*>)""", re.VERBOSE | re.DOTALL)
+_SCRIPT_END = {tag: re.compile(rf"</\s*{tag}\s*>", re.IGNORECASE) for tag in ("script", "style")}
+_BARE_VALUE_END = re.compile(r"=[^\s\"'>]*/>$")
+_ATTRIBUTE = re.compile(r"""([^\s/>=][^\s/>=]*+) (?:\s*+ =++ \s*+ (?:"([^"]*)"|'([^']*)'|([^>\s]*+)))?+""", re.VERBOSE)
 
 _CHARREF = re.compile(r"&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z][A-Za-z0-9]*;?)")
 
@@ -52,127 +62,136 @@ def unescape_attribute(value: str) -> str:
     return _CHARREF.sub(repl, value)
 
 
-def _raw_attributes(tag_text: str) -> list[tuple[str, str | None]]:
-    """Attributes of a start tag's source text, values decoded by the HTML5 rule."""
-    found = _hp.tagfind_tolerant.match(tag_text, 1)
-    pos = found.end() if found else len(tag_text)
-    attrs = []
-    while pos < len(tag_text):
-        m = _hp.attrfind_tolerant.match(tag_text, pos)
-        if not m or m.end() == pos:
-            break
-        name, rest, value = m.group(1, 2, 3)
-        if not rest:
-            value = None
-        elif value[:1] == value[-1:] and value[:1] in ("'", '"') and len(value) >= 2:
-            value = value[1:-1]
-        attrs.append((name.lower(), unescape_attribute(value) if value else value))
-        pos = m.end()
-    return attrs
+def read_attributes(tag_text: str) -> dict[str, str]:
+    """Attributes of a start tag's source text; of a repeated name the last value counts."""
+    found = {}
+    start = re.match(r"<[^\s/>]*", tag_text).end()
+    for name, *values in _ATTRIBUTE.findall(tag_text, start):
+        value = values[0] or values[1] or values[2]
+        found[name.lower()] = unescape_attribute(value) if "&" in value else value
+    return found
 
 
 class Node:
-    __slots__ = ("tag", "attrs", "children", "parent", "start", "inner_start", "inner_end", "classes")
+    """An element: its place in the page's list, and that of its last descendant."""
 
-    def __init__(self, tag, attrs, parent, start=0, inner_start=0):
-        self.tag, self.attrs, self.parent = tag, attrs, parent
-        self.children = []
-        self.start, self.inner_start, self.inner_end = start, inner_start, None
-        self.classes = attrs.get("class", "").split()
+    __slots__ = ("page", "at", "last", "tag", "parent", "start", "inner_start", "inner_end")
 
+    def __init__(self, page, at, tag, parent, start=0, inner_start=0):
+        self.page, self.at, self.last, self.tag, self.parent = page, at, at, tag, parent
+        self.start, self.inner_start, self.inner_end = start, inner_start, inner_start
 
-class _Builder(HTMLParser):
-    def __init__(self, html: str):
-        super().__init__(convert_charrefs=True)
+    @property
+    def attrs(self) -> dict[str, str]:
+        return self.page.attributes(self)[0]
+
+    @property
+    def classes(self) -> list[str]:
+        return self.page.attributes(self)[1]
+
+    @property
+    def children(self) -> list:
+        """Child elements and texts in document order."""
+        nodes, at, inner = self.page.nodes, self.at + 1, []
+        while at <= self.last:
+            inner.append(nodes[at])
+            at = nodes[at].last + 1
+        first, end = self.page.texts_of(self)
+        own = [(self.page.places[k], self.page.text(k)) for k in range(first, end)]
+        own = [(place, text) for place, text in own if not any(n.inner_start <= place < n.inner_end for n in inner)]
+        return [x for _, x in sorted([(n.start, n) for n in inner] + own, key=lambda pair: pair[0])]
+
+
+class Page:
+    """Elements and texts of one page in document order."""
+
+    def __init__(self, html: str) -> None:
         self.html = html
-        self.line_starts = [0] + [m.end() for m in re.finditer("\n", html)]
-        self.root = Node("[document]", {}, None)
-        self.stack = [self.root]
-        self.in_text = False
-
-    def _offset(self) -> int:
-        line, col = self.getpos()
-        return self.line_starts[line - 1] + col
-
-    def handle_starttag(self, tag, attrs, closes=False):
-        self.in_text = False
-        start = self._offset()
-        text = self.get_starttag_text() or ""
-        if "&" in text:
-            attrs = _raw_attributes(text)
-        values = {}
-        for k, v in attrs:
-            values[k] = v if v is not None else ""
-        node = Node(tag, values, self.stack[-1], start, start + len(text))
-        self.stack[-1].children.append(node)
-        if closes or tag in VOID:
-            node.inner_end = node.inner_start
-        else:
-            self.stack.append(node)
-
-    def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs, closes=True)
-
-    def handle_endtag(self, tag):
-        self.in_text = False
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
-                at = self._offset()
-                for node in self.stack[i:]:
-                    node.inner_end = at
-                del self.stack[i:]
-                return
-
-    def handle_data(self, data):
-        if self.stack[-1].tag in RAW_TEXT:
-            return
-        children = self.stack[-1].children
-        if self.in_text and children and isinstance(children[-1], str):
-            children[-1] += data
-        else:
-            children.append(data)
-        self.in_text = True
-
-    def _boundary(self, *_):
-        self.in_text = False
-
-    handle_comment = handle_decl = handle_pi = unknown_decl = _boundary
-
-    def finish(self) -> Node:
-        self.close()
-        for node in self.stack[1:]:
-            node.inner_end = len(self.html)
-        return self.root
+        self.nodes: list[Node] = []
+        self.places: list[int] = []
+        self.ends: list[int] = []
+        self.known: dict[str, tuple[dict[str, str], list[str]]] = {}  # by a tag's source: cards repeat their markup
+        self.hits: dict[tuple[str, str], bool] = {}  # class patterns by class attribute
+        self.tags: dict[str, list[int]] = defaultdict(list)
+        self._read()
+
+    def _read(self) -> None:
+        html, nodes, tags, find = self.html, self.nodes, self.tags, _MARKUP.search
+        root = Node(self, -1, "[document]", None)
+        self.root, stack, names, done = root, [root], defaultdict(int), 0
+        while found := find(html, done):
+            start, end = found.span()
+            if start > done and stack[-1].tag not in RAW_TEXT:
+                self.places.append(done)
+                self.ends.append(start)
+            done = end
+            tag = found["tag"]
+            if tag is None:
+                continue
+            tag = tag.lower()
+            if found["end"]:
+                if names[tag]:
+                    while True:
+                        node = stack.pop()
+                        names[node.tag] -= 1
+                        node.inner_end, node.last = start, len(nodes) - 1
+                        if node.tag == tag:
+                            break
+                continue
+            node = Node(self, len(nodes), tag, stack[-1], start, end)
+            tags[tag].append(len(nodes))
+            nodes.append(node)
+            if tag in VOID or (html[end - 2] == "/" and not _BARE_VALUE_END.search(html, start, end)):
+                continue
+            stack.append(node)
+            names[tag] += 1
+            if tag in _SCRIPT_END:
+                close = _SCRIPT_END[tag].search(html, end)
+                done = close.start() if close else len(html)
+        if done < len(html) and stack[-1].tag not in RAW_TEXT:
+            self.places.append(done)
+            self.ends.append(len(html))
+        for node in stack:
+            node.inner_end, node.last = len(html), len(nodes) - 1
+
+    def attributes(self, node: Node) -> tuple[dict[str, str], list[str]]:
+        """Attributes and class tokens of an element."""
+        source = self.html[node.start:node.inner_start]
+        found = self.known.get(source)
+        if found is None:
+            values = read_attributes(source)
+            found = self.known[source] = values, values.get("class", "").split()
+        return found
+
+    def texts_of(self, node: Node) -> tuple[int, int]:
+        return bisect_left(self.places, node.inner_start), bisect_left(self.places, node.inner_end)
+
+    def text(self, k: int) -> str:
+        text = self.html[self.places[k]:self.ends[k]]
+        return _html.unescape(text) if "&" in text else text
 
 
 def parse(html: str) -> Node:
-    builder = _Builder(html)
-    builder.feed(html)
-    return builder.finish()
+    """The root of a page's elements."""
+    return Page(html).root
 
 
-def descendants(node: Node):
-    """Element descendants in document order (iterative: pages nest deeply)."""
-    stack = [iter(node.children)]
-    while stack:
-        for child in stack[-1]:
-            if isinstance(child, Node):
-                yield child
-                stack.append(iter(child.children))
-                break
-        else:
-            stack.pop()
+def descendants(node: Node) -> list[Node]:
+    """Element descendants in document order."""
+    return node.page.nodes[node.at + 1:node.last + 1]
 
 
-def strings(node: Node):
+def candidates(node: Node, tags: tuple) -> Iterator[Node]:
+    """Descendants of the given tags, or all."""
+    if len(tags) != 1:
+        return iter(descendants(node))
+    places, nodes = node.page.tags.get(tags[0], ()), node.page.nodes
+    return (nodes[k] for k in places[bisect_right(places, node.at):bisect_right(places, node.last)])
+
+
+def strings(node: Node) -> Iterator[str]:
     """Text pieces of a node in document order."""
-    stack = list(reversed(node.children))
-    while stack:
-        cur = stack.pop()
-        if isinstance(cur, str):
-            yield cur
-        else:
-            stack.extend(reversed(cur.children))
+    return map(node.page.text, range(*node.page.texts_of(node)))
 
 
 def tight_text(node: Node) -> str:
@@ -224,9 +243,15 @@ class Sel:
         if self.cls is not None and self.cls not in node.classes:
             return False
         if self.cls_re is not None:
-            pat = self._cls_pat
             whole = node.attrs.get("class")
-            if whole is None or not (any(pat.search(c) for c in node.classes) or pat.search(whole)):
+            if whole is None:
+                return False
+            hit = node.page.hits.get((self.cls_re, whole))
+            if hit is None:
+                pat = self._cls_pat
+                hit = bool(any(pat.search(c) for c in whole.split()) or pat.search(whole))
+                node.page.hits[self.cls_re, whole] = hit
+            if not hit:
                 return False
         if self.attr is not None:
             name, value, op = self.attr
@@ -251,14 +276,11 @@ class Sel:
 
 
 def find_all(node: Node, sel: Sel) -> list[Node]:
-    return [n for n in descendants(node) if sel.matches(n)]
+    return [n for n in candidates(node, sel.tags) if sel.matches(n)]
 
 
 def find(node: Node, sel: Sel) -> Node | None:
-    for n in descendants(node):
-        if sel.matches(n):
-            return n
-    return None
+    return next((n for n in candidates(node, sel.tags) if sel.matches(n)), None)
 
 
 def ancestor(node: Node, sel: Sel) -> Node | None:
