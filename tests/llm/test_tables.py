@@ -6,6 +6,7 @@ import base64
 import hashlib
 import math
 import random
+import re
 
 import numpy as np
 import pytest
@@ -115,13 +116,28 @@ PAGES = [(5, "http://a.example/", "<p>one</p>", 1), (3, "http://b.example/", "<p
          (8, "http://e.example/", "<p>one</p>", 6)]
 
 
+def parsed(record: bytes) -> tuple[dict[str, str], bytes]:
+    """Fields and block of a record, read by the rules of WARC 1.1."""
+    head, _, rest = record.partition(b"\r\n\r\n")
+    version, *lines = head.decode().split("\r\n")
+    assert version == "WARC/1.1"
+    pairs = [re.fullmatch(r"([A-Za-z-]+): *(.*)", line).groups() for line in lines]
+    fields = dict(pairs)
+    assert len(fields) == len(pairs) and {"WARC-Record-ID", "WARC-Date", "WARC-Type", "Content-Length"} <= set(fields)
+    assert re.fullmatch(r"<[a-z]+:[^<>\s]+>", fields["WARC-Record-ID"])
+    assert re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", fields["WARC-Date"])
+    size = int(fields["Content-Length"])
+    assert rest[size:] == b"\r\n\r\n"
+    return fields, rest[:size]
+
+
 @pytest.mark.parametrize("least", [0, 5])
 def test_archive_round_trip(spark, tmp_path, least):
     pages = spark.createDataFrame(PAGES, "page_id long, url string, html string, digest int").repartition(3)
     folder = str(tmp_path / "archive")
     warc.write_archive(pages, folder, least)
     payloads = {k: (html or "").encode() for k, _, html, _ in PAGES}
-    index = {r.page_id: r for r in warc.read_index(spark, folder).collect()}
+    index = {r.page_id: r for r in warc.describe_records(warc.read_records(spark, folder)).collect()}
     assert len(index) == len(PAGES)
     for k, payload in payloads.items():
         first = min(j for j, p in payloads.items() if p == payload)
@@ -129,10 +145,16 @@ def test_archive_round_trip(spark, tmp_path, least):
         assert index[k].payload_bytes == len(payload) and index[k].refers_to == refers
         assert index[k].payload_digest == base64.b32encode(hashlib.sha1(payload).digest()).decode()
         assert index[k].record_type == ("response" if refers is None else "revisit")
+    ids = set()
     for r in warc.read_records(spark, folder).collect():
-        head, _, rest = bytes(r.record).partition(b"\r\n\r\n")
-        assert head.startswith(b"WARC/1.1\r\n") and rest == payloads[r.page_id] + b"\r\n\r\n"
-        assert f"Content-Length: {len(payloads[r.page_id])}".encode() in head.split(b"\r\n")
+        assert r.payload == payloads[r.page_id]
+        fields, block = parsed(bytes(r.record))
+        ids.add(fields["WARC-Record-ID"])
+        revisit = index[r.page_id].record_type == "revisit"
+        assert block == (b"" if revisit else payloads[r.page_id])
+        assert fields["WARC-Payload-Digest"] == f"sha1:{index[r.page_id].payload_digest}"
+        assert ("WARC-Profile" in fields) == ("WARC-Refers-To" in fields) == revisit
+    assert len(ids) == len(PAGES)
     assert spark.read.parquet(f"{folder}/payloads").count() == len(set(payloads.values()))
 
 

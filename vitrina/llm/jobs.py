@@ -20,7 +20,7 @@ from vitrina.llm.pitman_yor import fit, score
 from vitrina.llm.repeats import remove_repeats
 from vitrina.llm.secrets import find_secrets
 from vitrina.llm.simhash import near_duplicates
-from vitrina.llm.warc import read_index, write_archive
+from vitrina.llm.warc import describe_records, read_records, write_archive
 from vitrina.session import job_dir
 from vitrina.tables import read_table
 
@@ -89,10 +89,10 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def web_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archive all pages, payloads once, and report what the archive holds of each."""
+    """Archive all pages, payloads once, rebuild their records, and report what these hold."""
     folder = job_dir(spark, "web_archive")
     write_archive(read_table(spark, tables_dir, "pages"), folder)
-    return read_index(spark, folder)
+    return describe_records(read_records(spark, folder))
 
 
 def largest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
