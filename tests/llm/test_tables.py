@@ -43,8 +43,9 @@ def ranked(found) -> dict[int, list[tuple]]:
     return out
 
 
-@pytest.mark.parametrize("block, bands", [(4096, 256), (32, 256), (16, 3)])
-def test_products_equal_brute_force(spark, monkeypatch, block, bands):
+@pytest.mark.parametrize("block, bands, share", [(4096, 256, 1 << 15), (32, 256, 7), (16, 3, 20)])
+def test_products_equal_brute_force(spark, monkeypatch, block, bands, share):
+    monkeypatch.setattr(inner_products, "SHARE", share)
     monkeypatch.setattr(inner_products, "BLOCK", block)
     monkeypatch.setattr(inner_products, "BANDS", bands)
     rows = some_vectors(300)

@@ -1,9 +1,10 @@
 """Exact top-k search by integer inner product, from the longest vectors down.
 
-The vectors are divided into blocks by descending length.  The block of the
-longest ones gives every query a first set of scores, and so a score to beat.
-A block whose longest vector cannot reach that score by the Cauchy-Schwarz bound
-is never sent the query.  Within a block the vectors are rotated by the singular
+The vectors are divided into bands by descending length, and these into blocks.
+The band of the longest ones gives every query a first set of scores, and so a
+score to beat.  The search then goes down the bands, twice as many at a time, and
+each step raises the scores to beat.  A band whose longest vector cannot reach a
+query's score by the Cauchy-Schwarz bound is never sent the query.  Within a block the vectors are rotated by the singular
 vectors of the whole table, which gathers most of a product in the first
 coordinates: their partial sum plus the product of the remaining lengths bounds
 the score, and only vectors whose bound reaches the score to beat are multiplied
@@ -31,6 +32,9 @@ BANDS = 256
 #: Queries multiplied with a block at once.
 QUERIES = 512
 
+#: Queries that one task gets; beyond, they are dealt into shares.
+SHARE = 1 << 15
+
 #: Coordinates in a partial sum.
 LEADING = 16
 
@@ -137,31 +141,36 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame
     placed = settle(placed.withColumn("part", F.pmod(F.xxhash64("vec_id"), many[F.col("band")]).cast("int")))
     queries = placed.filter(is_query).select(
         F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), F.col("length").alias("query_length"))
+    shares = max(1, -(-queries.count() // SHARE))
+    keys = ("band", "part", "share")
 
-    def search(asked: DataFrame) -> DataFrame:
+    def search(bands: list, asked: DataFrame) -> DataFrame:
+        """Compare the queries with all parts of the bands that can hold a better score."""
         def run(vectors: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
             return search_block(vectors, queries, k, rotation)
 
-        return (placed.groupBy("band", "part").cogroup(asked.groupBy("band", "part"))
-                .applyInPandas(run, "query_id long, vec_id long, score long"))
-
-    def visit(bands: list, asked: DataFrame) -> DataFrame:
-        """Pair every query with all parts of the bands that can hold a better score."""
         lists = F.array(*[F.struct(F.lit(r.band).alias("band"), F.lit(parts[r.band]).alias("parts"),
                                    F.lit(r.longest).alias("longest")) for r in bands])
         reach = F.col("to_visit.longest") * F.col("query_length") * (1 + 1e-9) >= F.col("to_beat")
-        return (asked.withColumn("to_visit", F.explode(lists)).filter(reach)
-                .select("query_id", "query", "to_beat", "to_visit.band",
+        sent = (asked.withColumn("to_visit", F.explode(lists)).filter(reach)
+                .select("query_id", "query", "to_beat", "to_visit.band", F.pmod(F.xxhash64("query_id"), F.lit(shares)).alias("share"),
                         F.explode(F.sequence(F.lit(0), F.col("to_visit.parts") - 1)).alias("part")))
+        here = placed.filter(F.col("band").isin([r.band for r in bands])).select(
+            "vec_id", "vector", "band", "part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shares - 1).cast("long"))).alias("share"))
+        return (here.groupBy(*keys).cogroup(sent.groupBy(*keys))
+                .applyInPandas(run, "query_id long, vec_id long, score long"))
 
     sizes.sort(key=lambda r: -r.longest)
     lowest = -(2 ** 63)
-    first = settle(best_of(search(visit(sizes[:1], queries.withColumn("to_beat", F.lit(lowest)))), k))
-    found = first.select("query_id", F.explode("best").alias("b")).select("query_id", "b.vec_id", "b.score")
-    if len(sizes) > 1:
+    asked, best, step = queries.withColumn("to_beat", F.lit(lowest)), None, 1
+    while sizes:
+        found = search(sizes[:step], asked)
+        if best is not None:
+            found = found.union(best.select("query_id", F.explode("best").alias("b")).select("query_id", "b.vec_id", "b.score"))
+        best = settle(best_of(found, k))
+        sizes, step = sizes[step:], 2 * step
         beaten = F.when(F.size("best") >= k, F.element_at("best", -1)["score"]).otherwise(lowest)
-        asked = queries.join(first.select("query_id", beaten.alias("to_beat")), "query_id", "left")
-        asked = asked.withColumn("to_beat", F.coalesce("to_beat", F.lit(lowest)))
-        found = found.union(search(visit(sizes[1:], asked)))
-    return (best_of(found, k).select("query_id", F.posexplode("best").alias("at", "b"))
+        asked = queries.join(best.select("query_id", beaten.alias("to_beat")), "query_id", "left").withColumn(
+            "to_beat", F.coalesce("to_beat", F.lit(lowest)))
+    return (best.select("query_id", F.posexplode("best").alias("at", "b"))
             .select("query_id", (F.col("at") + 1).cast("int").alias("rank"), "b.vec_id", "b.score"))
