@@ -6,15 +6,20 @@ import bisect
 import datetime as dt
 import math
 import os
+import random
+import statistics
+from itertools import combinations_with_replacement
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches_sql
-from vitrina.operators.catalog import unified_catalog
-from vitrina.operators.prices import shop_prices
-from vitrina.operators.vacancies import snapshot_changes
-from vitrina.plans import prices, salaries, upkeep
+from vitrina.functions.rules import SEGMENTS
+from vitrina.operators.catalog import segment_limits, unified_catalog
+from vitrina.operators.prices import flat_price_levels, shop_prices
+from vitrina.operators.stats import exact_median
+from vitrina.operators.vacancies import crawl_gaps, snapshot_changes
+from vitrina.plans import catalog, prices, salaries, upkeep
 from vitrina.sources.catalog_store import merge_records, read_current
 from vitrina.sources.summaries import read_summaries, store_summaries, trailing_statistics
 from vitrina.sources.vacancies import read_crawl, store_crawl
@@ -27,7 +32,9 @@ from vitrina.tables import read_table
     (salaries.vacancy_changes, salaries.VACANCY_CHANGES_SQL),
     (prices.compare_shop_prices, prices.COMPARE_SHOP_PRICES_SQL),
     (prices.check_discount_claims, prices.CHECK_DISCOUNT_CLAIMS_SQL),
+    (prices.flat_price_per_metre, prices.FLAT_PRICE_PER_METRE_SQL),
     (upkeep.report_vacancy_crawl, upkeep.REPORT_VACANCY_CRAWL_SQL),
+    (salaries.vacancy_crawl_gaps, salaries.VACANCY_CRAWL_GAPS_SQL),
 ], ids=lambda x: getattr(x, "__name__", ""))
 def test_job_matches_sql(spark, request, tables, job, sql):
     tables_dir = request.getfixturevalue(tables)
@@ -145,3 +152,64 @@ def test_names_of_one_product_meet(spark):
     table = spark.createDataFrame(rows, "platform string, name string, listing_price bigint, scraped_at string")
     found = shop_prices(table.withColumn("scraped_at", F.to_timestamp_ntz("scraped_at"))).collect()
     assert [tuple(r) for r in found] == [("15 asus x ноутбук", 2, "ozon", 85, 90)]
+
+
+def test_gaps_of_made_up_crawls(spark):
+    def response(k, area, at, page, pages, *ids):
+        return k, area, at, page, pages, 9, [i and (None if i == "no id" else i, None, None, None, None, None) for i in ids]
+
+    table = spark.createDataFrame([
+        response(1, "a", "2027-01-04 23:59:58", 0, 4, "x", "y"), response(2, "a", "2027-01-04 23:59:59", 1, 4, None),
+        response(3, "a", "2027-01-06 00:00:01", 3, 5, "y", "z", "no id"),  # the same crawl, two days on
+        response(4, "a", "2027-01-06 00:00:02", 3, 2), response(5, "a", "2027-01-07 08:00:00", 0, 0),
+        response(7, "b", "2027-01-04 08:00:00", 1, 2, "x"), response(6, "b", "2027-01-04 08:00:00", 0, 2, "x"),
+        response(8, "b", "2027-01-05 08:00:00", 1, 1, "x"), response(9, "b", "2027-01-06 08:00:00", 2, 1, "w"),
+    ], f"response_id bigint, area_id string, fetched_at string, page int, pages int, found int, items array<{ITEM}>")
+    got = crawl_gaps(table.withColumn("fetched_at", F.to_timestamp_ntz("fetched_at"))).collect()
+    assert sorted((r.crawl_id, r.responses, r.pages, r.distinct_vacancies, r.refetch) for r in got) == [
+        (1, 3, 5, 3, [1, 2, 4]), (4, 1, 2, 0, [0, 1]), (5, 1, 0, 0, []), (6, 2, 2, 1, []), (8, 2, 1, 2, [0])]
+
+
+def test_flats_of_made_up_listings(spark):
+    rows = [("2-К. КВАРТИРА, 50,5\u00a0м², 1/2 эт.", "Город, ул. 1", 101, 1), ("2-К. КВАРТИРА, 50,5\u00a0м², 1/2 эт.", "Город, ул. 1", 202, 2),
+            ("2-К. КВАРТИРА, 50,5\u00a0м², 1/2 эт.", "Город, ул. 1", 303, 2), ("2-к.квартира 10 м2", " Город ", 60, 1),
+            ("Студия, 20 м²", None, 100, 1), ("квартира-студия, 0 м²", None, 100, 1), ("Дом 90 м²", "Город", 9, 1),
+            ("1-к. квартира", "Город", 9, 1), (None, "Город", 9, 1), ("1-к. квартира, 9 м²", "Город", 0, 1)]
+    table = spark.createDataFrame(rows, "name string, location string, price bigint, scraped_at int").withColumn("folder", F.lit("avito"))
+    assert sorted(map(tuple, flat_price_levels(table).collect())) == [("", 0, 1, 5.0), ("Город", 2, 2, 5.0)]
+
+
+def test_median_is_exact(spark):
+    draw = random.Random(4)
+    groups = {None: [7.0], "one price": [3.5] * 40, "two": [1.0, 1e9], "many": [draw.lognormvariate(3, 2) for _ in range(501)],
+              "few prices": [float(draw.randint(1, 4)) for _ in range(300)]}
+    table = spark.createDataFrame([(k, v) for k, values in groups.items() for v in values], "k string, v double")
+    got = {r.k: (r["rows"], r["median"]) for r in exact_median(table, ["k"], "v").collect()}
+    assert got == {k: (len(v), pytest.approx(statistics.median(v))) for k, v in groups.items()}
+
+
+def misplaced(rows: list[tuple[int, str]], limits: tuple[int, int, int]) -> int:
+    return sum(SEGMENTS[sum(price >= limit for limit in limits)] != segment for price, segment in rows)
+
+
+def test_segment_limits_are_the_best(spark):
+    draw = random.Random(5)
+    groups = {f"p{k}": [(draw.randint(1, 9), draw.choice(SEGMENTS[:1 + k % 4])) for _ in range(draw.randint(1, 14))] for k in range(24)}
+    groups["upside down"] = [(4 - k, name) for k, name in enumerate(SEGMENTS)]
+    groups["luxury only"] = [(5, SEGMENTS[3])]
+    rows = [(k, *row) for k, group in groups.items() for row in group]
+    rows += [(None, 5, SEGMENTS[0]), ("p0", 0, SEGMENTS[0]), ("p0", None, SEGMENTS[0]), ("p0", 5, None), ("p0", 5, "другой"), ("none", -1, SEGMENTS[1])]
+    got = segment_limits(spark.createDataFrame(rows, "platform string, price bigint, segment string")).collect()
+    assert {r.platform for r in got} == set(groups)
+    for r in got:
+        own, limits = groups[r.platform], (r.medium_from, r.premium_from, r.luxury_from)
+        assert r["rows"] == len(own) and list(limits) == sorted(limits)
+        assert r.wrong == misplaced(own, limits) == min(
+            misplaced(own, some) for some in combinations_with_replacement(range(1, 11), 3))
+
+
+def test_segment_limits_of_the_labelled_listings(spark, odd):
+    rows = read_table(spark, odd, "labeled_listings").where("price > 0").collect()
+    for r in catalog.fit_segment_limits(spark, odd).collect():
+        own = [(row.price, row.segment) for row in rows if row.platform == r.platform and row.segment in SEGMENTS]
+        assert (r["rows"], r.wrong) == (len(own), misplaced(own, (r.medium_from, r.premium_from, r.luxury_from)))

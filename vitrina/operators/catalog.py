@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 
 from vitrina.functions.numeric import round_half_even
 from vitrina.functions.platforms import SCANNED_FOLDERS, listing_price, platform_of
-from vitrina.functions.rules import DEFAULT_RULES, SegmentRules
+from vitrina.functions.rules import DEFAULT_RULES, SEGMENTS, SegmentRules
 from vitrina.functions.text import image_url
 
 
@@ -110,6 +110,42 @@ def auto_label(classified: DataFrame, min_confidence: float = 0.7) -> DataFrame:
     )
 
 
+def segment_limits(labeled: DataFrame) -> DataFrame:
+    """Per platform, the three price limits that put the fewest labelled rows in a wrong segment.
+
+    ``labeled`` has platform, price and segment.  Rows without a platform, a
+    positive price or one of the four segments are left out.  A limit is the lowest
+    price of its segment.  Of equally good limits the lower ones are returned.
+
+    Moving a limit up past a row gains it for the segment below or loses it for
+    the one above, so the best limits follow from running counts: the best first
+    limit up to each price, then the best second one after it, then the third.
+    Rows are first counted by price, and each platform's prices are read in order.
+    """
+    known = labeled.where(F.col("platform").isNotNull() & (F.col("price") > 0) & F.col("segment").isin(*SEGMENTS))
+    counts = [F.count_if(F.col("segment") == name).alias(f"n{k}") for k, name in enumerate(SEGMENTS)]
+    prices = known.groupBy("platform", "price").agg(*counts)
+    # A limit above all prices leaves the segments from there on empty.
+    beyond = prices.groupBy("platform").agg(F.max("price").alias("price")).where(F.col("price") < 2 ** 63 - 1).select(
+        "platform", (F.col("price") + 1).alias("price"), *[F.lit(0).cast("long").alias(f"n{k}") for k in range(4)])
+    ordered = Window.partitionBy("platform").orderBy("price")
+    below = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    upto = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    rows = prices.unionByName(beyond).withColumns(
+        {f"below{k}": F.coalesce(F.sum(f"n{k}").over(below), F.lit(0)) for k in range(4)})
+    gain = lambda k: F.col(f"below{k}") - F.col(f"below{k + 1}")
+    limit = lambda k: (-F.col("price")).alias(f"limit{k}")  # negated: the greatest is the lowest price
+    rows = rows.withColumn("one", F.max(F.struct(gain(0).alias("right"), limit(0))).over(upto))
+    rows = rows.withColumn("two", F.max(F.struct(
+        (F.col("one.right") + gain(1)).alias("right"), F.col("one.limit0"), limit(1))).over(upto))
+    best = F.max(F.struct((F.col("two.right") + gain(2)).alias("right"), F.col("two.limit0"), F.col("two.limit1"), limit(2)))
+    fitted = rows.groupBy("platform").agg(
+        best.alias("best"), F.sum(F.expr("n0 + n1 + n2 + n3")).alias("rows"), F.sum("n3").alias("luxury"))
+    return fitted.select(
+        "platform", "rows", (-F.col("best.limit0")).alias("medium_from"), (-F.col("best.limit1")).alias("premium_from"),
+        (-F.col("best.limit2")).alias("luxury_from"), (F.col("rows") - F.col("luxury") - F.col("best.right")).alias("wrong"))
+
+
 # Column headers of the report sheets of the sites whose reports use them.
 REPORT_HEADERS = {
     "ozon": {"name": "Название", "price": "Цена", "discount": "Скидка", "price_discount": "Цена со скидкой",

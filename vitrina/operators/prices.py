@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrina.functions.platforms import listing_price
+from vitrina.functions.text import strip_ws
 from vitrina.operators.catalog import with_platform
+from vitrina.operators.stats import exact_median
 
 
 def product_of(name: Column) -> Column:
@@ -56,3 +58,32 @@ def discount_claims(listings: DataFrame, days: int = 30) -> DataFrame:
     verdict = (F.when(F.col("lowest_before").isNull(), "unknown").when(F.col("price") < F.col("lowest_before"), "real")
                .otherwise("false"))
     return checked.select("platform", "item_id", "day", "price", "former_price", "lowest_before", verdict.alias("verdict"))
+
+
+# In names of flats; white space is of any kind, the no-break space included.
+_FLAT_ROOMS = r"(?iuU)([0-9]*)-к\.\s*квартира"
+_FLAT_AREA = r"(?iuU)([0-9]+(?:[.,][0-9]+)?)\s*м[²2]"
+
+
+def flats(listings: DataFrame) -> DataFrame:
+    """Flats among the ``avito`` listings: place, rooms (0 for a studio) and price_per_metre.
+
+    Listings with equal name and location are one flat, at the price last asked.
+    Names without rooms or without a floor area are left out.
+    """
+    offers = with_platform(listings).where("platform = 'avito' AND name IS NOT NULL AND price > 0")
+    latest = F.max(F.struct("scraped_at", (-F.col("price")).alias("below")))["below"]
+    offers = offers.groupBy("name", F.coalesce("location", F.lit("")).alias("location")).agg((-latest).alias("price"))
+    rooms = F.regexp_extract("name", _FLAT_ROOMS, 1).try_cast("int")
+    studio = F.when(F.lower("name").contains("студия"), 0)
+    area = F.translate(F.regexp_extract("name", _FLAT_AREA, 1), ",", ".").try_cast("double")
+    found = offers.select(strip_ws(F.substring_index("location", ",", 1)).alias("place"),
+                          F.coalesce(rooms, studio).alias("rooms"), area.alias("area"), "price")
+    return found.where("rooms IS NOT NULL AND area > 0").select(
+        "place", "rooms", (F.col("price") / F.col("area")).alias("price_per_metre"))
+
+
+def flat_price_levels(listings: DataFrame) -> DataFrame:
+    """Number of flats and median price per square metre by place and number of rooms."""
+    return exact_median(flats(listings), ["place", "rooms"], "price_per_metre").select(
+        "place", "rooms", F.col("rows").alias("flats"), F.col("median").alias("median_price"))

@@ -9,6 +9,8 @@ the driver.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -160,3 +162,27 @@ def approx_quantiles(df: DataFrame, value: str, quantiles: Sequence[float],
         F.count(value).alias("n"),
         F.percentile_approx(value, list(quantiles), accuracy).alias("_q"))
     return agg.select(*by, "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(names)])
+
+
+def exact_median(rows: DataFrame, by: list[str], value: str) -> DataFrame:
+    """Rows and exact median of the positive ``value`` in every group: ``by``, ``rows`` and ``median``.
+
+    With an even number of rows it is the mean of the middle two.  Equal values
+    are counted first.  The counts of value ranges then show in which of them the
+    middle lies, and only those are sorted, so no group has to fit one task.
+    """
+    counted = rows.groupBy(*by, value).agg(F.count(F.lit(1)).alias("n"))
+    counted = counted.withColumn("range", F.floor(F.log2(value) * 64))
+    ranges = counted.groupBy(*by, "range").agg(F.sum("n").alias("n"))
+    group = Window.partitionBy(*by)
+    ranges = ranges.select(*by, "range", F.sum("n").over(group).alias("rows"), (F.sum("n").over(
+        group.orderBy("range").rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")).alias("before"), F.col("n").alias("own"))
+    low, high = F.expr("(rows + 1) div 2"), F.expr("rows div 2 + 1")
+    middle = ranges.where((F.col("before") < high) & (F.col("before") + F.col("own") >= low)).drop("own")
+    in_range = Window.partitionBy(*by, "range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    # Sides of a group meet by equality of all keys, NULL keys included.
+    counted = counted.alias("c").join(middle.alias("m"), reduce(
+        and_, [F.col(f"c.{k}").eqNullSafe(F.col(f"m.{k}")) for k in [*by, "range"]])).select("c.*", "m.rows", "m.before")
+    upto = counted.withColumn("upto", F.col("before") + F.sum("n").over(in_range))
+    holds = lambda rank: F.max(F.when((F.col("upto") >= rank) & (F.col("upto") - F.col("n") < rank), F.col(value)))
+    return upto.groupBy(*by, "rows").agg(((holds(low) + holds(high)) / 2).alias("median"))

@@ -51,3 +51,53 @@ def crawl_report(items: DataFrame) -> DataFrame:
         F.count_if(F.coalesce("item_pos", F.lit(0)) == 0).alias("responses"), F.count_if("found").alias("vacancies"),
         F.count_distinct("id").alias("distinct_vacancies"), F.avg(salary_value()).alias("average_salary"),
         F.max(salary_top()).alias("max_salary"))
+
+
+def crawls_of(responses: DataFrame) -> DataFrame:
+    """``responses`` (area_id, fetched_at, response_id, page and others) with ``crawl_id`` and ``started_at``.
+
+    A crawl asks for the pages of an area in rising order, so a new one begins
+    wherever the page does not rise; it is named by its first response.  Each
+    day of an area is looked through by itself, and only a summary of every day
+    is compared with the days before, so an area with very many responses does
+    not end up in one task.
+    """
+    place = F.struct("fetched_at", "response_id", "page")
+    in_day = Window.partitionBy("area_id", "day").orderBy("fetched_at", "response_id")
+    rows = responses.withColumn("day", F.to_date("fetched_at"))
+    rows = rows.withColumn("start", F.when(F.col("page") <= F.lag("page").over(in_day), place))
+    so_far = Window.partitionBy("area_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    days = rows.groupBy("area_id", "day").agg(
+        F.min(place).alias("first"), F.max(place)["page"].alias("last_page"), F.max("start").alias("last_start"))
+    page_before = F.lag("last_page").over(Window.partitionBy("area_id").orderBy("day"))
+    days = days.withColumn("opening", F.when(page_before.isNull() | (F.col("first.page") <= page_before), F.col("first")))
+    days = days.withColumn("latest", F.last(F.coalesce("last_start", "opening"), ignorenulls=True).over(so_far))
+    carried = F.lag("latest").over(Window.partitionBy("area_id").orderBy("day"))
+    days = days.select("area_id", "day", F.coalesce("opening", carried).alias("carried"))
+    start = F.coalesce(F.last("start", ignorenulls=True).over(in_day), "carried")
+    return (rows.join(days, ["area_id", "day"]).withColumn("start", start)
+            .withColumns({"crawl_id": F.col("start.response_id"), "started_at": F.col("start.fetched_at")})
+            .drop("day", "start", "carried"))
+
+
+def crawl_gaps(responses: DataFrame) -> DataFrame:
+    """Per crawl, how many vacancies it collected of those found, and the result pages to fetch again.
+
+    A page is to be fetched again if the crawl has no response for it or only
+    one without vacancies.  What the search found, and in how many pages, is
+    taken from the crawl's last response.
+    """
+    # Only the ids travel, not the vacancies.
+    slim = responses.select("response_id", "area_id", "fetched_at", "page", "pages", "found",
+                            F.array_distinct(F.transform("items", lambda i: i["id"])).alias("ids"),
+                            F.exists("items", lambda i: i.isNotNull()).alias("filled"))
+    items = crawls_of(slim).select("*", F.posexplode_outer("ids").alias("pos", "id"))
+    crawls = items.groupBy("crawl_id", "area_id", "started_at").agg(
+        F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("responses"),
+        F.max(F.struct("fetched_at", "response_id", "found", "pages")).alias("last"),
+        F.count_distinct("id").alias("distinct_vacancies"),
+        F.collect_set(F.when(F.col("filled"), F.col("page"))).alias("filled"))
+    asked = F.when(F.col("last.pages") > 0, F.sequence(F.lit(0), F.col("last.pages") - 1)).otherwise(
+        F.array().cast("array<int>"))
+    return crawls.select("crawl_id", "area_id", "started_at", "responses", "last.found", "last.pages",
+                         "distinct_vacancies", F.array_except(asked, "filled").alias("refetch"))

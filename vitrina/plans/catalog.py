@@ -372,3 +372,8 @@ def discount_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(depth).alias("discounted"),
         F.avg(depth).alias("mean_depth"),
         F.max(depth).alias("max_depth"))
+
+
+def fit_segment_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price limits between the segments that fit the labelled listings of each platform best."""
+    return cat.segment_limits(read_table(spark, tables_dir, "labeled_listings"))

@@ -58,3 +58,25 @@ FROM b WHERE price IS NOT NULL
 def check_discount_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The discounts that shops claim, against each item's own prices of the 30 days before."""
     return prices.discount_claims(read_table(spark, tables_dir, "listings"))
+
+
+FLAT_PRICE_PER_METRE_SQL = f"""
+WITH o AS (
+  SELECT name, coalesce(location, '') AS location, arg_max(price, (scraped_at, -price)) AS price
+  FROM listings WHERE {PLATFORM_CASE} = 'avito' AND name IS NOT NULL AND price > 0 GROUP BY ALL
+), f AS (
+  SELECT trim(split_part(location, ',', 1), E' \\t\\n\\r\u00a0') AS place,
+         coalesce(TRY_CAST(regexp_extract(lower(name), '([0-9]*)-к\\.[\\s\u00a0]*квартира', 1) AS INTEGER),
+                  CASE WHEN contains(lower(name), 'студия') THEN 0 END) AS rooms,
+         TRY_CAST(replace(regexp_extract(lower(name), '([0-9]+([.,][0-9]+)?)[\\s\u00a0]*м[²2]', 1), ',', '.') AS DOUBLE) AS area,
+         price
+  FROM o
+)
+SELECT place, rooms, count(*) AS flats, median(price / area) AS median_price
+FROM f WHERE rooms IS NOT NULL AND area > 0 GROUP BY place, rooms
+"""
+
+
+def flat_price_per_metre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Asking prices of flats per square metre, by place and number of rooms."""
+    return prices.flat_price_levels(read_table(spark, tables_dir, "listings"))

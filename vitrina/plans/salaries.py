@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from vitrina.operators import reshape
 from vitrina.operators import salaries as sal
-from vitrina.operators.vacancies import snapshot_changes
+from vitrina.operators.vacancies import crawl_gaps, snapshot_changes
 from vitrina.session import job_dir, shared_dir
 from vitrina.sources.sinks import SNAPSHOT_OPTIONS, read_snapshot, write_snapshot
 from vitrina.sources.vacancies import read_store_snapshot, snapshot_rows, store_snapshot
@@ -273,3 +273,29 @@ WHERE old.id IS NULL OR now.id IS NULL OR now.salaries <> old.salaries
 def vacancy_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vacancies that opened, closed or changed their salary between successive snapshots."""
     return snapshot_changes(read_table(spark, tables_dir, "vacancies"))
+
+
+VACANCY_CRAWL_GAPS_SQL = """
+WITH r AS (
+  SELECT *, lag(page) OVER (PARTITION BY area_id ORDER BY fetched_at, response_id) AS page_before FROM api_responses
+), n AS (
+  SELECT *, sum(CASE WHEN page_before IS NULL OR page <= page_before THEN 1 ELSE 0 END)
+              OVER (PARTITION BY area_id ORDER BY fetched_at, response_id ROWS UNBOUNDED PRECEDING) AS crawl
+  FROM r
+), c AS (
+  SELECT arg_min(response_id, (fetched_at, response_id)) AS crawl_id, area_id, min(fetched_at) AS started_at,
+         count(*) AS responses, arg_max(found, (fetched_at, response_id)) AS found,
+         arg_max(pages, (fetched_at, response_id)) AS pages,
+         len(list_distinct(flatten(list(list_transform(items, lambda i: i.id))))) AS distinct_vacancies,
+         list(page) FILTER (WHERE len(list_filter(items, lambda i: i IS NOT NULL)) > 0) AS filled
+  FROM n GROUP BY area_id, crawl
+)
+SELECT crawl_id, area_id, started_at, responses, found, pages, distinct_vacancies,
+       list_filter(range(pages), lambda p: NOT list_contains(coalesce(filled, []), p)) AS refetch
+FROM c
+"""
+
+
+def vacancy_crawl_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every vacancy crawl missed of the vacancies found, and which result pages to fetch again."""
+    return crawl_gaps(read_table(spark, tables_dir, "api_responses"))
