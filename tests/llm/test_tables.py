@@ -104,6 +104,36 @@ def test_recall_with_many_more_lists_than_the_beam(spark, monkeypatch):
     assert sum(len(b & {k for k, _ in found[q]}) for q, b in best.items()) / (5 * len(best)) >= 0.9
 
 
+def test_graph_finds_the_lists_within_the_ratio():
+    draw = np.random.default_rng(2)
+    centroids, asked = (neighbours.unit(draw.normal(size=(n, 16))) for n in (900, 70))
+    asked[0] = centroids[5]
+    graph = neighbours.CentroidGraph.build(centroids)
+    for ratio, least in ((1.05, 1), (1.35, 8), (5.0, 1)):
+        hits = total = 0
+        for own, q in zip(graph.within(asked * 3, ratio, least).to_pylist(), asked):
+            distance = np.sqrt(np.maximum(0, 2 - 2 * centroids @ q))
+            near = set(np.flatnonzero(distance <= ratio * distance.min() + 1e-9)) | set(np.argsort(distance)[:least])
+            assert [x["distance"] for x in own] == sorted(x["distance"] for x in own)
+            assert np.allclose([x["distance"] for x in own], distance[[x["list"] for x in own]], atol=1e-6)
+            hits, total = hits + len(near & {x["list"] for x in own}), total + len(near)
+        assert hits >= 0.98 * total
+
+
+def test_far_lists_are_left_out_and_queries_are_shared_out(spark, monkeypatch):
+    for name, value in {"LIST": 20, "FIRST": 1, "SHARE": 3, "LONGEST": 15}.items():
+        monkeypatch.setattr(neighbours, name, value)
+    draw = np.random.default_rng(3)
+    middles = neighbours.unit(draw.normal(size=(12, 8)))
+    vectors = np.repeat(middles, 50, axis=0) + 0.05 * draw.normal(size=(600, 8))
+    rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, vector array<double>")
+    found = ranked(neighbours.nearest_neighbours(rows, F.col("vec_id") % 5 == 0))
+    cosine = neighbours.unit(vectors) @ neighbours.unit(vectors).T - 3 * np.eye(600)
+    best = {q: set(np.argsort(-cosine[q])[:5].tolist()) for q in range(0, 600, 5)}
+    assert all(len(found[q]) == 5 for q in best)
+    assert sum(len(b & {k for k, _ in found[q]}) for q, b in best.items()) / (5 * len(best)) >= 0.9
+
+
 def test_searches_of_few_vectors(spark):
     none = spark.createDataFrame([], VECTORS)
     two = spark.createDataFrame([(0, [1.0, 2.0], ""), (1, [2.0, 4.0], "")], VECTORS)

@@ -4,15 +4,15 @@ A bounded sample of the vectors is cut into halves of equal size until the
 pieces are small; their means are the centroids.  Every vector goes to the
 posting list of its nearest centroid, and to those of other centroids that are
 nearly as near, so a neighbour across a border is still found.  A graph over the
-centroids, held in memory, finds the nearest ones.  A query visits all lists whose
-centroid is not much farther than the nearest, however many those are: its search
-of the graph widens to all centroids.  Vectors in the visited lists are compared
-exactly.
+centroids, held in memory, finds the nearest ones and goes on along its links to
+all that are not much farther, however many those are.  A query first visits the
+nearest few of these lists.  Of the others it then visits those that reach far
+enough from their centroid to hold something nearer than what it has found.
+Vectors in the visited lists are compared exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,11 +36,17 @@ LONGEST = 8000
 #: A vector joins, and a query visits, lists up to so many times the nearest distance.
 JOIN, VISIT = 1.05, 1.35
 
-#: Links of each centroid in the graph, and centroids kept while placing a vector.
+#: Links of each centroid in the graph, and centroids kept while looking for the nearest.
 LINKS, BEAM = 12, 48
 
-#: Queries compared with a list at once.
-QUERIES = 512
+#: The search follows the links of centroids up to so many times beyond the ratio.
+DETOUR = 1.25
+
+#: Lists that a query visits first.
+FIRST = 8
+
+#: Queries compared with a list at once, and most queries that a task gets, about.
+QUERIES, SHARE = 512, 1 << 14
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -99,27 +105,38 @@ class CentroidGraph:
                 return beam, np.sqrt(np.maximum(0, 2 - 2 * product[rows, best]))
             before = beam
 
-    def lists(self, vectors: np.ndarray, ratio: float) -> list[list[int]]:
-        """Lists found up to ``ratio`` times as far as the nearest; for ratios that few lists meet."""
-        out: list[list[int]] = []
-        for at in range(0, len(vectors), 256):
-            found, distance = self.nearest(unit(vectors[at:at + 256]))
-            near = distance <= ratio * distance[:, :1] + 1e-9
-            out += [f[n].tolist() for f, n in zip(found, near)]
-        return out
-
-    def all_lists(self, vectors: np.ndarray, ratio: float) -> list[list[int]]:
-        """Every list up to ``ratio`` times as far as the nearest.
+    def within(self, vectors: np.ndarray, ratio: float, least: int) -> pa.Array:
+        """Lists up to ``ratio`` times as far as the nearest, and at least the ``least`` nearest, with their distances.
 
-        A beam wide enough for them would follow links to most centroids, so
-        all are compared at once.
+        From the nearest centroids the search follows the links of every centroid
+        within the ratio or a little beyond, until they lead to no further one.
+        Nearest first.
         """
-        out: list[list[int]] = []
-        for at in range(0, len(vectors), 256):
-            distance = np.sqrt(np.maximum(0, 2 - 2 * unit(vectors[at:at + 256]) @ self.centroids.T))
-            near = distance <= ratio * distance.min(axis=1, keepdims=True) + 1e-9
-            out += [np.flatnonzero(n).tolist() for n in near]
-        return out
+        count, sizes, lists, distances = len(self.centroids), [0], [], []
+        for at in range(0, len(vectors), 64):
+            part = unit(vectors[at:at + 64])
+            beam, distance = self.nearest(part)
+            limit = DETOUR * ratio * distance[:, 0] + 1e-9
+            known = np.full((len(part), count), np.inf)
+            np.minimum.at(known, (np.arange(len(part))[:, None], beam), distance)
+            row, found = np.nonzero(known <= limit[:, None])
+            while len(row):
+                row, found = np.divmod(np.unique(row[:, None] * count + self.links[found]), count)
+                new = np.isinf(known[row, found])
+                row, found = row[new], found[new]
+                product = np.einsum("pd,pd->p", part[row], self.centroids[found])
+                known[row, found] = np.sqrt(np.maximum(0, 2 - 2 * product))
+                near = known[row, found] <= limit[row]
+                row, found = row[near], found[near]
+            for own, far in zip(known, ratio * known.min(axis=1) + 1e-9):
+                order = np.argsort(own, kind="stable")
+                order = order[:max(np.count_nonzero(own <= far), min(least, np.count_nonzero(np.isfinite(own))))]
+                sizes.append(len(order))
+                lists.append(order)
+                distances.append(own[order])
+        flat = [pa.array(np.concatenate([np.zeros(0), *x]), kind, safe=False)
+                for x, kind in ((lists, pa.int32()), (distances, pa.float64()))]
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.StructArray.from_arrays(flat, ["list", "distance"]))
 
 
 def cosines(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
@@ -129,7 +146,7 @@ def cosines(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
 
 
 def search_list(vectors: pd.DataFrame, queries: pd.DataFrame, k: int, width: int) -> pd.DataFrame:
-    """Each query's ``k`` nearest vectors of a list."""
+    """Each query's ``k`` nearest vectors of a list, without those below its score to beat."""
     found = []
     rows, ids = matrix(vectors["vector"], width), vectors["vec_id"].to_numpy()
     directions = unit(rows) if len(rows) else rows
@@ -137,11 +154,11 @@ def search_list(vectors: pd.DataFrame, queries: pd.DataFrame, k: int, width: int
         part = queries.iloc[at:at + QUERIES]
         asked = matrix(part["query"], width)
         close = directions @ unit(asked).T
-        for q, query_id in enumerate(part["query_id"]):
+        for q, (query_id, to_beat) in enumerate(zip(part["query_id"], part["to_beat"])):
             close[ids == query_id, q] = -np.inf
             # Rounding differs between ways to multiply: take all that may be among the best, then measure.
             edge = np.partition(close[:, q], -k)[-k] if len(ids) > k else -2.0
-            some = np.flatnonzero(close[:, q] >= max(edge, -2.0) - 1e-9)
+            some = np.flatnonzero(close[:, q] >= max(edge, to_beat) - 1e-9)
             score = cosines(rows[some], asked[q])
             best = np.lexsort((ids[some], -score))[:k]
             found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[some][best], "score": score[best]}))
@@ -169,25 +186,50 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, sample:
     lists = min(MOST_LISTS, max(1, count // LIST))
     graph = CentroidGraph.build(balanced_centroids(unit(matrix(chosen, width)), lists))
 
-    def assigned(search: Callable[[np.ndarray, float], list[list[int]]], ratio: float) -> Column:
-        @F.arrow_udf("array<int>")
+    def near_lists(ratio: float, least: int) -> Column:
+        @F.arrow_udf("array<struct<list:int,distance:double>>")
         def lists_of(arrays: pa.Array) -> pa.Array:
-            return pa.array(search(matrix(arrays.to_pandas(), width), ratio), pa.list_(pa.int32()))
+            return graph.within(matrix(arrays.to_pandas(), width), ratio, least)
 
         return lists_of("vector")
 
-    posted = settle(rows.withColumn("list", F.explode(assigned(graph.lists, JOIN))))
-    sizes = posted.groupBy("list").count().withColumn("parts", F.ceil(F.col("count") / LONGEST).cast("int"))
-    sizes = settle(sizes.select("list", "parts"))
-    posted = posted.join(sizes, "list").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts").cast("int"))
-    queries = (rows.filter(is_query).withColumn("list", F.explode(assigned(graph.all_lists, VISIT))).join(sizes, "list")
-               .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-               .select("list", "part", F.col("vec_id").alias("query_id"), F.col("vector").alias("query")))
+    posted = settle(rows.select("vec_id", "vector", F.explode(near_lists(JOIN, 1)).alias("near"))
+                    .select("vec_id", "vector", "near.list", "near.distance"))
+    sizes = settle(posted.groupBy("list").agg(
+        F.ceil(F.count("*") / LONGEST).cast("int").alias("parts"), F.max("distance").alias("radius")))
+    queries = settle(rows.filter(is_query).select(
+        F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), near_lists(VISIT, FIRST).alias("near")))
+    keys = ("list", "part", "share")
 
     def run(vectors: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         return search_list(vectors, queries, k, width)
 
-    found = (posted.groupBy("list", "part").cogroup(queries.groupBy("list", "part"))
-             .applyInPandas(run, "query_id long, vec_id long, score double"))
+    def search(visits: DataFrame) -> DataFrame:
+        """Compare the queries of ``visits`` (query_id, query, to_beat, list) with their lists."""
+        shares = visits.groupBy("list").agg(F.ceil(F.count("*") / SHARE).cast("int").alias("shares"))
+        visited = F.broadcast(sizes.join(shares, "list"))  # a row for each list
+        upto = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+        here = posted.join(visited, "list").select(
+            "vec_id", "vector", "list", F.pmod(F.xxhash64("vec_id"), "parts").cast("int").alias("part"), upto("shares").alias("share"))
+        sent = visits.join(visited, "list").select(
+            "query_id", "query", "to_beat", "list", F.pmod(F.xxhash64("query_id"), "shares").cast("int").alias("share"),
+            upto("parts").alias("part"))
+        return (here.groupBy(*keys).cogroup(sent.groupBy(*keys))
+                .applyInPandas(run, "query_id long, vec_id long, score double"))
+
+    first = settle(best_of(search(queries.select(
+        "query_id", "query", F.lit(-2.0).alias("to_beat"), F.explode(F.slice("near.list", 1, FIRST)).alias("list"))), k))
+    # A query that has not found enough goes to every list.
+    everywhere = F.transform(F.sequence(F.lit(0), F.lit(len(graph.centroids) - 1)),
+                             lambda i: F.struct(i.alias("list"), F.lit(0.0).alias("distance")))
+    enough = F.coalesce(F.size("best") >= k, F.lit(False))
+    others = queries.join(first, "query_id", "left").select(
+        "query_id", "query", F.when(enough, F.element_at("best", -1)["score"]).otherwise(-2.0).alias("to_beat"),
+        F.explode(F.when(enough, F.slice("near", FIRST + 1, len(graph.centroids))).otherwise(everywhere)).alias("near"))
+    # Nothing in a list is nearer than its centroid's distance less its radius.
+    reach = F.col("near.distance") - F.col("radius") <= F.sqrt(F.greatest(F.lit(0.0), 2 - 2 * F.col("to_beat"))) + 1e-6
+    others = others.join(F.broadcast(sizes), F.col("near.list") == sizes["list"]).filter(reach).select(
+        "query_id", "query", "to_beat", "near.list")
+    found = search(others).union(first.select("query_id", F.explode("best").alias("b")).select("query_id", "b.vec_id", "b.score"))
     return (best_of(found, k).select("query_id", F.posexplode("best").alias("at", "b"))
             .select("query_id", (F.col("at") + 1).cast("int").alias("rank"), "b.vec_id", "b.score"))
