@@ -36,6 +36,9 @@ from vitrina.llm.common import prepare_workers, written
 #: Bytes hashed at an anchor.
 GRAM = 100
 
+#: Bytes of a text that are marked at once.
+PIECE = 1 << 21
+
 #: Bytes that the multikey quicksort looks at.
 SHALLOW = 16
 
@@ -91,7 +94,22 @@ def sliding(values: np.ndarray, width: int, kind: np.ufunc, filler: int) -> np.n
 
 
 def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Positions of a text's anchors, hashes of their grams, and of their surroundings."""
+    """Positions of a text's anchors, hashes of their grams, and of their surroundings.
+
+    A long text is marked piece by piece.  A piece is read with its margins, on
+    which the choice of its anchors and their surroundings depend.
+    """
+    found = []
+    for at in range(0, max(1, len(text)), PIECE):
+        begin = max(0, at - 2 * length)
+        places, *hashes = marks(text[begin:at + PIECE + 2 * length], length)
+        own = (places >= at - begin) & (places < at - begin + PIECE)
+        found.append((places[own] + np.int32(begin), *(h[own] for h in hashes)))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def marks(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``anchors`` of a text in one piece."""
     if len(text) < length:
         empty = np.zeros(0, np.uint64)
         return empty.astype(np.int32), empty, empty
