@@ -7,6 +7,7 @@ import datetime as dt
 import os
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -224,3 +225,19 @@ def test_extraction_agrees_with_landed_records(spark, data_root):
     found = {r.site: r for r in page_jobs.extraction_accuracy(spark, os.path.join(data_root, "sf0.1")).collect()}
     assert set(found) == {"avito", "dns", "ozon", "wildberries", "citilink"}
     assert all(r.share >= 0.75 and r.extracted >= 100 for r in found.values())
+
+
+def test_long_batches_are_handed_on_in_parts(monkeypatch):
+    """What a task holds depends on a page, not on how many pages a batch has."""
+    monkeypatch.setattr(ex, "cards_of_page", lambda html, *_: [(i, 0, {"name": [html]}) for i in range(3)])
+    pages = pa.RecordBatch.from_pydict({"page_id": list(range(700)), "site": ["dns"] * 700, "html": ["page"] * 700})
+    parts = list(ex._cards_task({"dns": ex.SPECS["dns"]}, {}, {})(iter([pages])))
+    assert [i for part in parts for i in part["page_id"].to_pylist()] == [i for i in range(700) for _ in range(3)]
+    assert max(map(len, parts)) < 1003
+
+    html = '<div><div class="box"><b>1</b></div></div>'
+    whole = pa.RecordBatch.from_pydict({"page_id": list(range(120)), "site": ["ozon"] * 120, "url": ["u"] * 120,
+                                        "captured_at": [TS] * 120, "html": [html] * 120})
+    parts = list(ex._crop_task({"ozon": "box"})(iter([whole])))
+    assert [r for part in parts for r in part["page_id"].to_pylist()] == list(range(120))
+    assert {r for part in parts for r in part["html"].to_pylist()} == {"<b>1</b>"} and max(map(len, parts)) <= 50

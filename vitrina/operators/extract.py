@@ -84,12 +84,24 @@ def cards_of_page(html: str, spec: SiteSpec, max_cards: int | None = None, conta
     return []
 
 
+#: Cards, or cropped pages, that a task gathers before it hands them on.
+CARDS_AT_ONCE, CROPPED_AT_ONCE = 1000, 50
+
+
+def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """Rows of a batch one by one, so that only one page at a time is held as Python text."""
+    for row in zip(*batch.columns):
+        yield tuple(value.as_py() for value in row)
+
+
 def _cards_task(site_specs: dict, max_cards: dict, crop: dict):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = {"page_id": [], "site": [], "card_idx": [], "card_rule": [], "fields": [], "error": []}
-            cols = batch.to_pydict()
-            for page_id, site, html in zip(cols["page_id"], cols["site"], cols["html"]):
+            out = {name: [] for name in _ARROW_SCHEMA.names}
+            for page_id, site, html in _rows(batch):
+                if len(out["page_id"]) >= CARDS_AT_ONCE:
+                    yield pa.RecordBatch.from_pydict(out, schema=_ARROW_SCHEMA)
+                    out = {name: [] for name in _ARROW_SCHEMA.names}
                 spec = site_specs.get(site)
                 if spec is None or html is None:
                     continue
@@ -165,10 +177,11 @@ def resolve_all(cards: DataFrame, sites: list[str]) -> dict[str, DataFrame]:
 def _crop_task(containers: dict):
     def run(batches):
         for batch in batches:
-            cols = batch.to_pydict()
-            ids, sites, urls, times, inner = [], [], [], [], []
-            for page_id, site, url, ts, html in zip(cols["page_id"], cols["site"], cols["url"],
-                                                    cols["captured_at"], cols["html"]):
+            out = {name: [] for name in batch.schema.names}
+            for page_id, site, url, ts, html in _rows(batch):
+                if len(out["page_id"]) >= CROPPED_AT_ONCE:
+                    yield pa.RecordBatch.from_pydict(out, schema=batch.schema)
+                    out = {name: [] for name in batch.schema.names}
                 token = containers.get(site)
                 if token is None or html is None:
                     continue
@@ -178,14 +191,9 @@ def _crop_task(containers: dict):
                     node = None
                 if node is None:
                     continue
-                ids.append(page_id)
-                sites.append(site)
-                urls.append(url)
-                times.append(ts)
-                inner.append(H.inner_markup(html, node))
-            yield pa.RecordBatch.from_pydict(
-                {"page_id": ids, "site": sites, "url": urls, "captured_at": times, "html": inner},
-                schema=batch.schema)
+                for values, value in zip(out.values(), (page_id, site, url, ts, H.inner_markup(html, node))):
+                    values.append(value)
+            yield pa.RecordBatch.from_pydict(out, schema=batch.schema)
     return run
 
 
